@@ -1,10 +1,11 @@
 """Keeping the hourly fact current by merging streamed readings into it, key by key.
 
 The stored hourly fact carries, per (city_id, reading_time), the message
-position of its winning reading and is partitioned by ``reading_date``.  Each
+position of its winning reading and is partitioned by a calendar period of ``reading_time`` (a month by
+default, or a day).  Each
 micro-batch lands its new messages in staging, turns them into candidate
 rows (same parsing, dropping, category and exact-name join as a rebuild),
-and merges them into only the date partitions they touch: the touched
+and merges them into only the period partitions they touch: the touched
 partitions are read (pruned through a broadcast semi-join on the partition
 column), the reading with the highest offset, then partition, wins each key,
 and the result replaces exactly those partitions (dynamic partition
@@ -17,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherlake.functions.readings import reading_date
 from weatherlake.operators.cleaning import (
     POSITION_COLUMNS,
     dedupe_readings,
@@ -33,36 +33,53 @@ from weatherlake.sources.tables import read_table, table_path
 from weatherlake.streaming.staging_stream import log_stream, run_drain_stream
 
 
-def _write_partitioned(rows: DataFrame, path: str, mode: str) -> None:
-    (rows.withColumn("reading_date", reading_date(F.col("reading_time")))
-     .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("reading_date").parquet(path))
+PERIOD_COLUMN = "reading_period"
 
 
-def create_hourly_with_positions(staging: DataFrame, city_dim: DataFrame, path: str) -> None:
+def period_of(reading_time, granularity: str = "month"):
+    """First day of the calendar period holding ``reading_time``: ``month`` or ``day``."""
+    if granularity not in ("month", "day"):
+        raise ValueError(f"unknown granularity {granularity!r}")
+    return F.date_trunc(granularity, reading_time).cast("date")
+
+
+def _write_partitioned(rows: DataFrame, path: str, mode: str, granularity: str) -> None:
+    """Write by period partition, rows of one period clustered so each period gets one file per write.
+
+    Day partitions bound the rewrite of a merge most tightly when readings
+    arrive mostly on time; each partition costs a file per write and a
+    directory to list, which month partitions keep low.
+    """
+    dated = rows.withColumn(PERIOD_COLUMN, period_of(F.col("reading_time"), granularity))
+    (dated.repartition(PERIOD_COLUMN)
+     .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD_COLUMN).parquet(path))
+
+
+def create_hourly_with_positions(staging: DataFrame, city_dim: DataFrame, path: str, granularity: str = "month") -> None:
     """Store the rebuilt hourly fact with the winning message position of each row."""
-    _write_partitioned(hourly_from_staging(staging, city_dim, keep_position=True), path, "error")
+    _write_partitioned(hourly_from_staging(staging, city_dim, keep_position=True), path, "error", granularity)
 
 
-def merge_into_hourly(spark: SparkSession, path: str, updates: DataFrame) -> None:
+def merge_into_hourly(spark: SparkSession, path: str, updates: DataFrame, granularity: str = "month") -> None:
     """Merge candidate hourly rows (with positions) into the stored fact at ``path``."""
     scratch = new_run_dir(spark, "hourly-merge")
-    _write_partitioned(updates, f"{scratch}/updates", "error")
+    _write_partitioned(updates, f"{scratch}/updates", "error", granularity)
     updates = spark.read.parquet(f"{scratch}/updates")
-    touched_dates = updates.select("reading_date").distinct()
-    current = spark.read.parquet(path).join(F.broadcast(touched_dates), "reading_date", "left_semi")
+    touched = updates.select(PERIOD_COLUMN).distinct()
+    current = spark.read.parquet(path).join(F.broadcast(touched), PERIOD_COLUMN, "left_semi")
     columns = [*HOURLY_COLUMNS, *POSITION_COLUMNS]
     merged = dedupe_readings(current.select(*columns).unionByName(updates.select(*columns)), ("city_id", "reading_time"))
     merged.write.parquet(f"{scratch}/merged")
-    _write_partitioned(spark.read.parquet(f"{scratch}/merged"), path, "overwrite")
+    _write_partitioned(spark.read.parquet(f"{scratch}/merged"), path, "overwrite", granularity)
 
 
 def upsert_stream(spark: SparkSession, stream: DataFrame, city_dim: DataFrame, staging, rejects,
-                  hourly_path: str, checkpoint: str) -> None:
+                  hourly_path: str, checkpoint: str, granularity: str = "month") -> None:
     """Drain ``stream`` into staging and merge each micro-batch's new readings into the hourly fact."""
 
     def merge(drained: Drain, _batch_id: int) -> None:
         candidates = hourly_candidates(drained.appended, city_dim)
-        merge_into_hourly(spark, hourly_path, hourly_from_candidates(candidates, keep_position=True))
+        merge_into_hourly(spark, hourly_path, hourly_from_candidates(candidates, keep_position=True), granularity)
 
     run_drain_stream(stream, staging, rejects, checkpoint, on_drain=merge)
 

@@ -104,3 +104,88 @@ def daily_fact(hourly_rows):
                     sum(temps) / len(temps) if temps else None, sum(precs) if precs else None,
                     sum(winds) / len(winds) if winds else None, dom))
     return out
+
+
+def _reject_constant(name):
+    raise ValueError(name)
+
+
+def strict_object(text):
+    """The JSON object a text holds, or None (NaN, trailing text and non-objects rejected)."""
+    try:
+        obj = json.loads(text, parse_constant=_reject_constant)
+    except (TypeError, ValueError):
+        return None
+    return obj if isinstance(obj, dict) else None
+
+
+def message_reason(value: bytes):
+    try:
+        text = value.decode("utf-8")
+    except UnicodeDecodeError:
+        return "invalid_json"
+    obj = strict_object(text)
+    if obj is None:
+        return "invalid_json"
+    return None if isinstance(obj.get("city_name"), str) else "missing_city"
+
+
+def new_staged_messages(log_rows, staging_rows):
+    """Log positions not yet staged whose value is valid, once each, as staging-like rows."""
+    staged = {(r["kafka_partition"], r["kafka_offset"]) for r in staging_rows}
+    out = {}
+    for r in log_rows:
+        pos = (r["msg_partition"], r["msg_offset"])
+        if pos in staged or pos in out or message_reason(r["msg_value"]) is not None:
+            continue
+        out[pos] = {"raw_payload": r["msg_value"].decode("utf-8"), "kafka_partition": pos[0], "kafka_offset": pos[1],
+                    "msg_timestamp": r["msg_timestamp"]}
+    return list(out.values())
+
+
+READING_KEYS = ("time", "temperature_2m", "relative_humidity_2m", "precipitation", "weather_code", "wind_speed_10m")
+
+
+def response_reason(resp, dim_names):
+    if resp["location_name"] not in dim_names:
+        return "unknown_location"
+    if resp["http_status"] != 200:
+        return "http_error"
+    kind = resp["request_kind"]
+    if kind == "history" and (resp["days_back"] is None or resp["days_back"] < 0):
+        return "bad_days_back"
+    obj = strict_object(resp["body"]) if resp["body"] is not None else None
+    if obj is None:
+        return "bad_body"
+    if kind == "current":
+        cur = obj.get("current")
+        return None if isinstance(cur, dict) and all(k in cur for k in READING_KEYS) else "bad_body"
+    if kind == "history":
+        h = obj.get("hourly")
+        if not isinstance(h, dict) or not all(isinstance(h.get(k), list) for k in READING_KEYS):
+            return "bad_body"
+        return None if all(len(h[k]) >= len(h["time"]) for k in READING_KEYS) else "bad_body"
+    return "bad_body"
+
+
+def _reading(values):
+    return (string(values["time"]), number(values["temperature_2m"]), number(values["relative_humidity_2m"]),
+            number(values["precipitation"]), integer(values["weather_code"]), number(values["wind_speed_10m"]))
+
+
+def response_readings(responses, dim_rows):
+    dim = {d["city_name"]: d for d in dim_rows}
+    current, history = [], []
+    for r in responses:
+        if response_reason(r, dim) is not None:
+            continue
+        d = dim[r["location_name"]]
+        head = (r["response_id"], d["city_name"], d["latitude"], d["longitude"])
+        obj = json.loads(r["body"])
+        if r["request_kind"] == "current":
+            current.append(head + _reading(obj["current"]))
+        else:
+            h = obj["hourly"]
+            for p in range(min(len(h["time"]), r["days_back"] * 24)):
+                history.append((r["response_id"], p) + head[1:] + _reading({k: h[k][p] for k in READING_KEYS}))
+    return current, history

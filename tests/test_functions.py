@@ -113,3 +113,16 @@ def test_city_join_is_exact(spark):
     dim = spark.createDataFrame([(2, "London", 0.0, 0.0)], "city_id bigint, city_name string, latitude double, longitude double")
     readings = spark.createDataFrame([("London",), ("london",), ("London ",)], "city_name string")
     assert [r.city_id for r in join_city_key(readings, dim).collect()] == [2]
+
+
+def test_hour_start_is_zone_free(spark):
+    from weatherlake.functions.readings import hour_start, hours_later
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("SELECT TIMESTAMP_NTZ'2024-03-10 02:30:15.5' AS t")
+        row = df.select(hour_start(F.col("t")).alias("h"), hours_later(F.col("t"), 1).alias("n")).first()
+        assert row.h == dt.datetime(2024, 3, 10, 2, 0) and row.n == dt.datetime(2024, 3, 10, 3, 30, 15, 500000)
+        assert dict(df.select(hour_start(F.col("t"))).dtypes).popitem()[1] == "timestamp_ntz"
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")

@@ -49,6 +49,17 @@ def reading_date(reading_time: Column) -> Column:
     return reading_time.cast("date")
 
 
+def hour_start(reading_time: Column) -> Column:
+    """A zone-free timestamp cut down to its whole hour, with no session time zone involved."""
+    t = reading_time
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def hours_later(reading_time: Column, hours: int) -> Column:
+    """A zone-free timestamp moved by whole hours on the wall clock."""
+    return F.timestamp_add("HOUR", F.lit(hours), reading_time)
+
+
 def weather_category(code: Column) -> Column:
     """Category label of a weather code, as one flat CASE expression."""
     expr = None

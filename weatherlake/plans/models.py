@@ -22,7 +22,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherlake.functions.readings import CATEGORY_NAMES
+from weatherlake.functions.readings import CATEGORY_NAMES, hour_start, hours_later
 from weatherlake.operators.rollups import daily_from_hourly
 from weatherlake.session import new_run_dir
 from weatherlake.sources.tables import read_table
@@ -47,7 +47,7 @@ FORECAST_FEATURES = ("hour_sin", "hour_cos", "hour_sin2", "hour_cos2", "trend",
 
 def _temperature_at(hourly: DataFrame, shift_hours: int, name: str) -> DataFrame:
     """Mean non-null temperature per (city, hour), keyed ``shift_hours`` later."""
-    at = F.col("reading_time") + F.make_interval(hours=F.lit(shift_hours))
+    at = hours_later(F.col("reading_time"), shift_hours)
     return (hourly.where(F.col("temperature_c").isNotNull())
             .groupBy("city_id", at.alias("reading_time")).agg(F.avg("temperature_c").alias(name)))
 
@@ -59,7 +59,7 @@ def forecast_pairs(hourly: DataFrame) -> DataFrame:
     row's own measures.  Repeated rows of one city and hour are averaged.
     """
     on_hour = hourly.where(F.col("temperature_c").isNotNull()
-                           & (F.date_trunc("hour", F.col("reading_time")) == F.col("reading_time")))
+                           & (hour_start(F.col("reading_time")) == F.col("reading_time")))
     target = on_hour.groupBy("city_id", "reading_time").agg(F.avg("temperature_c").alias("temperature_c"))
     pairs = (target.join(_temperature_at(hourly, 1, "prev"), ["city_id", "reading_time"])
              .join(_temperature_at(hourly, 2, "prev2"), ["city_id", "reading_time"], "left"))

@@ -40,7 +40,8 @@ def period_of(reading_time, granularity: str = "month"):
     """First day of the calendar period holding ``reading_time``: ``month`` or ``day``."""
     if granularity not in ("month", "day"):
         raise ValueError(f"unknown granularity {granularity!r}")
-    return F.date_trunc(granularity, reading_time).cast("date")
+    day = reading_time.cast("date")
+    return day if granularity == "day" else F.trunc(day, "month")
 
 
 def _write_partitioned(rows: DataFrame, path: str, mode: str, granularity: str) -> None:

@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
@@ -83,7 +84,7 @@ def forecast_next_hour(hourly: DataFrame, model_dir: str) -> DataFrame:
     The change model is kept only if it beats persistence on the last three
     months before the cut-off; it is then refitted on all training rows.
     """
-    pairs = forecast_pairs(hourly)
+    pairs = forecast_pairs(hourly).persist(StorageLevel.MEMORY_AND_DISK)
     train = pairs.where(F.col("reading_time") < _cutoff())
     targets = pairs.where(F.col("reading_time") >= _cutoff())
     assemble = VectorAssembler(inputCols=list(FORECAST_FEATURES), outputCol="features")
@@ -100,7 +101,10 @@ def forecast_next_hour(hourly: DataFrame, model_dir: str) -> DataFrame:
         scored = model.transform(targets).withColumn("p", F.col("prev") + F.col("prediction"))
     else:
         scored = targets.withColumn("p", F.col("prev"))
-    return scored.select("city_id", "reading_time", F.col("p").alias("predicted_temperature_c"))
+    path = f"{model_dir}/next_hour_predictions"
+    scored.select("city_id", "reading_time", F.col("p").alias("predicted_temperature_c")).write.parquet(path)
+    pairs.unpersist()
+    return hourly.sparkSession.read.parquet(path)
 
 
 def next_hour_temperature(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,19 +133,22 @@ def category_features(hourly: DataFrame) -> DataFrame:
 
 def classify_categories(hourly: DataFrame, model_dir: str) -> DataFrame:
     """Predicted category of every reading on or after the cut-off, from a forest trained before it."""
-    rows = category_features(hourly.where(F.col("weather_category").isNotNull()))
+    rows = category_features(hourly.where(F.col("weather_category").isNotNull())).persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.where(F.col("reading_time") < _cutoff())
     targets = rows.where(F.col("reading_time") >= _cutoff())
     indexer = StringIndexer(inputCol="weather_category", outputCol="label", handleInvalid="keep")
-    forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=40, maxDepth=10, seed=7)
+    forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=24, maxDepth=9, seed=7)
     pipeline = Pipeline(stages=[indexer, VectorAssembler(inputCols=list(CATEGORY_FEATURES), outputCol="features"), forest])
     model = pipeline.fit(train)
     model.write().overwrite().save(f"{model_dir}/weather_category")
     labels = IndexToString(inputCol="prediction", outputCol="predicted", labels=model.stages[0].labels)
     scored = labels.transform(model.transform(targets))
     known = F.col("predicted").isin(*CATEGORY_NAMES)
-    return scored.select("city_id", "reading_time",
-                         F.when(known, F.col("predicted")).otherwise(F.lit("Unknown")).alias("predicted_category"))
+    path = f"{model_dir}/weather_category_predictions"
+    scored.select("city_id", "reading_time",
+                  F.when(known, F.col("predicted")).otherwise(F.lit("Unknown")).alias("predicted_category")).write.parquet(path)
+    rows.unpersist()
+    return hourly.sparkSession.read.parquet(path)
 
 
 def weather_category_classifier(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,3 +45,16 @@ def daily_temperature_extremes(hourly: DataFrame) -> DataFrame:
         .groupBy("city_id", "reading_date")
         .agg(F.max("temperature_c").alias("max_temperature_c"), F.min("temperature_c").alias("min_temperature_c"))
     )
+
+
+def daily_category_counts(hourly: DataFrame) -> DataFrame:
+    """Readings per city, date and weather category."""
+    return (with_reading_date(hourly).groupBy("city_id", "reading_date", "weather_category")
+            .agg(F.count(F.lit(1)).alias("readings")))
+
+
+def dominant_categories(hourly: DataFrame) -> DataFrame:
+    """Most frequent non-null category per city and date, ties to the name first in binary order."""
+    return (with_reading_date(hourly).groupBy("city_id", "reading_date")
+            .agg(F.mode("weather_category", deterministic=True).alias("dominant_weather_category")))
+

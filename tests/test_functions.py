@@ -126,3 +126,16 @@ def test_hour_start_is_zone_free(spark):
         assert dict(df.select(hour_start(F.col("t"))).dtypes).popitem()[1] == "timestamp_ntz"
     finally:
         spark.conf.unset("spark.sql.session.timeZone")
+
+
+def test_position_ids_are_unique_and_guarded(spark):
+    from pyspark.errors import PySparkException
+
+    from weatherlake.operators.messages import position_id
+
+    df = spark.createDataFrame([(0, 0), (0, 1), (1, 0), (11, 100000000)], "p int, o bigint")
+    ids = [r[0] for r in df.select(position_id(F.col("p"), F.col("o"))).collect()]
+    assert ids == [2**62, 2**62 + 1, 2**62 + 2**40, 2**62 + 11 * 2**40 + 100000000]
+    bad = spark.createDataFrame([(0, -1)], "p int, o bigint")
+    with pytest.raises(PySparkException):
+        bad.select(position_id(F.col("p"), F.col("o"))).collect()

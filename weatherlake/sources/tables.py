@@ -23,3 +23,15 @@ def read_log(spark: SparkSession, folder: str, name: str = "weather_messages") -
 
 def read_staging(spark: SparkSession, folder: str, name: str = "weather_staging") -> DataFrame:
     return spark.read.schema(schemas.STAGING).parquet(table_path(folder, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread round-robin over at least the cluster's parallelism when it has fewer partitions.
+
+    A small file is one scan split, which would leave per-row work such as
+    JSON parsing to a single task; large inputs already have many splits and
+    pass through unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+

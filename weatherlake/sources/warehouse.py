@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weatherlake import schemas
-from weatherlake.operators.checks import key_repeats, null_counts, orphan_cities
 
 MANIFEST = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -68,18 +67,38 @@ def create_tables(spark: SparkSession, warehouse: str) -> None:
     read_or_create(spark, f"{warehouse}/published", MANIFEST)
 
 
+def _fact_check_counts(df: DataFrame, key: tuple[str, ...], city_dim: DataFrame):
+    """Null keys, repeated key values and rows with unknown cities of one fact, in one aggregation.
+
+    Rows are grouped by key first (map-side partial counts), the groups are
+    joined to the dimension's ids, and one global aggregation counts all three.
+    """
+    per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    ids = city_dim.select("city_id").distinct().withColumn("_known", F.lit(True))
+    any_null = None
+    for k in key:
+        c = F.col(k).isNull()
+        any_null = c if any_null is None else any_null | c
+    joined = per_key.join(F.broadcast(ids), "city_id", "left")
+    return joined.agg(
+        F.coalesce(F.sum(F.when(any_null, F.col("_n"))), F.lit(0)).alias("null_key_rows"),
+        F.count_if(~any_null & (F.col("_n") > 1)).alias("repeated_keys"),
+        F.coalesce(F.sum(F.when(F.col("city_id").isNotNull() & F.col("_known").isNull(), F.col("_n"))), F.lit(0))
+        .alias("orphan_rows"),
+    ).first()
+
+
 def fact_violations(hourly: DataFrame, daily: DataFrame, city_dim: DataFrame) -> list[str]:
     """Broken constraints of a pair of facts: required keys, unique keys, city references."""
     found = []
     for name, df, key in (("hourly", hourly, ("city_id", "reading_time")), ("daily", daily, ("city_id", "reading_date"))):
-        for row in null_counts({name: df}, {name: key}).where("null_rows > 0").collect():
-            found.append(f"{name}.{row.column_name}: {row.null_rows} null rows")
-        rep = key_repeats(df, key).first()
-        if rep.repeated_keys:
-            found.append(f"{name} key {','.join(key)}: {rep.repeated_keys} repeated values")
-        orphans = orphan_cities(df, city_dim).count()
-        if orphans:
-            found.append(f"{name}: {orphans} city ids missing from the dimension")
+        c = _fact_check_counts(df, key, city_dim)
+        if c.null_key_rows:
+            found.append(f"{name}: {c.null_key_rows} rows with a null key")
+        if c.repeated_keys:
+            found.append(f"{name} key {','.join(key)}: {c.repeated_keys} repeated values")
+        if c.orphan_rows:
+            found.append(f"{name}: {c.orphan_rows} rows whose city is missing from the dimension")
     return found
 
 

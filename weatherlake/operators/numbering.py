@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weatherlake.session import work_dir
+
 
 def number_rows(df: DataFrame, order: list[Column], groups: list[str] = (), name: str = "n",
                 method: str = "row_number", chunks: int | None = None) -> DataFrame:
@@ -28,6 +30,7 @@ def number_rows(df: DataFrame, order: list[Column], groups: list[str] = (), name
         raise ValueError(f"unknown method {method!r}")
     groups = list(groups)
     spark = df.sparkSession
+    work_dir(spark)
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in groups] + list(order)
     chunked = df.repartitionByRange(n, *keys).withColumn("_chunk", F.spark_partition_id()).checkpoint(eager=True)

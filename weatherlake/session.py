@@ -16,19 +16,21 @@ from pyspark.sql import SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Shared folder for job output, from ``spark.checkpoint.dir``.
+    """Shared folder for job output, from ``spark.checkpoint.dir``; also made the checkpoint folder.
 
-    A local session without the setting gets a fresh temporary folder, which
-    is also registered as its checkpoint folder.  On a cluster the setting is
-    required, since a machine-local folder is not visible to executors.
+    A local session without the setting gets a fresh temporary folder.  On a
+    cluster the setting is required, since a machine-local folder is not
+    visible to executors.
     """
     sc = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="weatherlake-")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        folder = tempfile.mkdtemp(prefix="weatherlake-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir().rstrip("/")
 

@@ -42,3 +42,13 @@ def test_climate_clusters_cover_every_named_city(spark, sf001):
     assert clusters.count() == named.count()
     assert clusters.where(F.col("cluster").isNull()).count() == 0
     assert 1 < clusters.select("cluster").distinct().count() <= 4
+
+
+def test_cutoff_ignores_session_zone(spark):
+    import datetime as dt
+
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        assert spark.range(1).select(models._cutoff()).first()[0] == dt.datetime(2024, 10, 1)
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")

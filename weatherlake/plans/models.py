@@ -31,8 +31,13 @@ from weatherlake.sources.tables import read_table
 CUTOFF = dt.datetime(2024, 10, 1)
 
 
+def _wall_clock(moment: dt.datetime) -> Column:
+    """A zone-free timestamp literal; no session or process time zone is applied."""
+    return F.expr(f"TIMESTAMP_NTZ'{moment:%Y-%m-%d %H:%M:%S}'")
+
+
 def _cutoff() -> Column:
-    return F.lit(CUTOFF).cast("timestamp_ntz")
+    return _wall_clock(CUTOFF)
 
 
 def _harmonics(value: Column, period: float, prefix: str) -> list[Column]:
@@ -89,7 +94,7 @@ def forecast_next_hour(hourly: DataFrame, model_dir: str) -> DataFrame:
     targets = pairs.where(F.col("reading_time") >= _cutoff())
     assemble = VectorAssembler(inputCols=list(FORECAST_FEATURES), outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="change", regParam=0.01, solver="normal")
-    holdout_start = F.lit(CUTOFF - dt.timedelta(days=92)).cast("timestamp_ntz")
+    holdout_start = _wall_clock(CUTOFF - dt.timedelta(days=92))
     fit_part, check_part = train.where(F.col("reading_time") < holdout_start), train.where(F.col("reading_time") >= holdout_start)
     use_model = False
     if fit_part.limit(1).count() and check_part.limit(1).count():

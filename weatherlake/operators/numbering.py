@@ -6,8 +6,9 @@ partitioned by (groups, order) into chunks, the rows of each (group, chunk)
 are counted into a small table, prefix sums of those counts give each chunk
 its starting number, and rows are numbered inside their chunk.  A hot group
 spreads over many chunks; the only per-group work is on the count table,
-which has one row per (group, chunk).  Equal ordering values always land in
-the same chunk, so ranks with ties are exact.
+which has one row per (group, chunk); joining it back clusters rows by
+(group, chunk), the partitioning the in-chunk numbering needs anyway.  Equal
+ordering values always land in the same chunk, so ranks with ties are exact.
 """
 
 from __future__ import annotations
@@ -40,6 +41,6 @@ def number_rows(df: DataFrame, order: list[Column], groups: list[str] = (), name
     starts = sizes.select(*groups, "_chunk", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
     local_fn = F.row_number() if method == "row_number" else F.rank()
     local = local_fn.over(Window.partitionBy(*groups, "_chunk").orderBy(*order))
-    return (chunked.join(F.broadcast(starts), [*groups, "_chunk"])
+    return (chunked.join(starts, [*groups, "_chunk"])
             .withColumn(name, (F.col("_start") + local).cast("bigint"))
             .drop("_chunk", "_start"))

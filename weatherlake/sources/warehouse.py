@@ -71,7 +71,8 @@ def _fact_check_counts(df: DataFrame, key: tuple[str, ...], city_dim: DataFrame)
     """Null keys, repeated key values and rows with unknown cities of one fact, in one aggregation.
 
     Rows are grouped by key first (map-side partial counts), the groups are
-    joined to the dimension's ids, and one global aggregation counts all three.
+    joined to the dimension's ids (broadcast by Spark while the dimension is
+    under its broadcast threshold), and one global aggregation counts all three.
     """
     per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
     ids = city_dim.select("city_id").distinct().withColumn("_known", F.lit(True))
@@ -79,7 +80,7 @@ def _fact_check_counts(df: DataFrame, key: tuple[str, ...], city_dim: DataFrame)
     for k in key:
         c = F.col(k).isNull()
         any_null = c if any_null is None else any_null | c
-    joined = per_key.join(F.broadcast(ids), "city_id", "left")
+    joined = per_key.join(ids, "city_id", "left")
     return joined.agg(
         F.coalesce(F.sum(F.when(any_null, F.col("_n"))), F.lit(0)).alias("null_key_rows"),
         F.count_if(~any_null & (F.col("_n") > 1)).alias("repeated_keys"),

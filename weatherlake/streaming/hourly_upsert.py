@@ -45,14 +45,17 @@ def period_of(reading_time, granularity: str = "month"):
 
 
 def _write_partitioned(rows: DataFrame, path: str, mode: str, granularity: str) -> None:
-    """Write by period partition, rows of one period clustered so each period gets one file per write.
-
-    Day partitions bound the rewrite of a merge most tightly when readings
-    arrive mostly on time; each partition costs a file per write and a
-    directory to list, which month partitions keep low.
+    """Write by period partition, rebalanced on the period first.
+
+    The ``rebalance`` hint clusters rows by period (few files per period)
+    and lets adaptive execution split a period too large for one task and
+    merge small ones, so a hot period never lands in a single task.  Day partitions
+    bound the rewrite of a merge most tightly when readings arrive mostly on
+    time; each partition costs files and a directory to list, which month
+    partitions keep low.
     """
     dated = rows.withColumn(PERIOD_COLUMN, period_of(F.col("reading_time"), granularity))
-    (dated.repartition(PERIOD_COLUMN)
+    (dated.hint("rebalance", PERIOD_COLUMN)
      .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD_COLUMN).parquet(path))
 
 

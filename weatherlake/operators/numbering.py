@@ -32,7 +32,10 @@ def number_rows(df: DataFrame, order: list[Column], groups: list[str] = (), name
     groups = list(groups)
     spark = df.sparkSession
     work_dir(spark)
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if chunks is None:
+        shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        chunks = min(shuffle, max(spark.sparkContext.defaultParallelism, df.rdd.getNumPartitions()))
+    n = chunks
     keys = [F.col(g) for g in groups] + list(order)
     chunked = df.repartitionByRange(n, *keys).withColumn("_chunk", F.spark_partition_id()).checkpoint(eager=True)
     sizes = chunked.groupBy(*groups, "_chunk").agg(F.count(F.lit(1)).alias("_rows"))

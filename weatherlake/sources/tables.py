@@ -25,6 +25,21 @@ def read_staging(spark: SparkSession, folder: str, name: str = "weather_staging"
     return spark.read.schema(schemas.STAGING).parquet(table_path(folder, name))
 
 
+WEATHER_TABLES = ("city_dim", "location_list", "provider_responses", "weather_messages", "weather_staging",
+                  "hourly_weather")
+
+
+def register_views(spark: SparkSession, folder: str, names=WEATHER_TABLES) -> list[str]:
+    """Register the folder's tables as temporary views under their names, for ``spark.sql``."""
+    registered = []
+    for name in names:
+        reader = read_log if name == "weather_messages" else read_staging if name == "weather_staging" else None
+        df = reader(spark, folder) if reader else read_table(spark, folder, name)
+        df.createOrReplaceTempView(name)
+        registered.append(name)
+    return registered
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """``df`` spread round-robin over at least the cluster's parallelism when it has fewer partitions.
 

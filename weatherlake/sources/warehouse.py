@@ -142,3 +142,12 @@ def read_facts(spark: SparkSession, warehouse: str) -> tuple[DataFrame, DataFram
     base = f"{warehouse}/runs/{run.run_id}"
     return (spark.read.schema(schemas.HOURLY).parquet(f"{base}/hourly"),
             spark.read.schema(schemas.DAILY).parquet(f"{base}/daily"))
+
+
+def register_fact_views(spark: SparkSession, warehouse: str, hourly_view: str = "fact_weather_hourly",
+                        daily_view: str = "fact_weather_daily") -> None:
+    """Register the latest published facts as temporary views, for ``spark.sql``."""
+    hourly, daily = read_facts(spark, warehouse)
+    hourly.createOrReplaceTempView(hourly_view)
+    daily.createOrReplaceTempView(daily_view)
+

@@ -52,9 +52,15 @@ def read_or_create(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.read.schema(schema).parquet(path)
 
 
-def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> int:
-    """Write ``df`` as Parquet and return the rows written, counted during the write."""
+def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None, sort_by=()) -> int:
+    """Write ``df`` as Parquet and return the rows written, counted during the write.
+
+    ``sort_by`` orders rows within each file, so row-group statistics prune
+    filters on those columns.
+    """
     obs = Observation()
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -113,11 +119,11 @@ def publish_facts(spark: SparkSession, warehouse: str, hourly: DataFrame, daily:
     create_tables(spark, warehouse)
     run_id = f"{uuid.uuid4().hex[:16]}"
     run = PublishedRun(run_id, f"{warehouse}/runs/{run_id}/hourly", f"{warehouse}/runs/{run_id}/daily")
-    run.rows_written["hourly"] = write_counted(hourly, run.hourly_path)
+    run.rows_written["hourly"] = write_counted(hourly, run.hourly_path, sort_by=("city_id", "reading_time"))
     written_hourly = spark.read.schema(hourly.schema).parquet(run.hourly_path)
     if daily_from_written_hourly is not None:
         daily = daily_from_written_hourly(written_hourly)
-    run.rows_written["daily"] = write_counted(daily, run.daily_path)
+    run.rows_written["daily"] = write_counted(daily, run.daily_path, sort_by=("city_id", "reading_date"))
     written_daily = spark.read.schema(daily.schema).parquet(run.daily_path)
     violations = fact_violations(written_hourly, written_daily, city_dim)
     if violations:

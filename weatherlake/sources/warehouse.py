@@ -52,7 +52,7 @@ def read_or_create(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.read.schema(schema).parquet(path)
 
 
-def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None, sort_by=()) -> int:
+def write_counted(df: DataFrame, path: str, mode: str = "error", partition_by=None, sort_by=()) -> int:
     """Write ``df`` as Parquet and return the rows written, counted during the write.
 
     ``sort_by`` orders rows within each file, so row-group statistics prune

@@ -13,6 +13,7 @@ so a failed or half-written rebuild leaves the previous facts in place.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass, field
 
@@ -22,6 +23,8 @@ from pyspark.sql import types as T
 
 from weatherlake import schemas
 
+log = logging.getLogger(__name__)
+
 MANIFEST = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("published_at", T.TimestampType()),
@@ -131,6 +134,8 @@ def publish_facts(spark: SparkSession, warehouse: str, hourly: DataFrame, daily:
     row = (run_id, None, run.rows_written["hourly"], run.rows_written["daily"])
     (spark.createDataFrame([row], MANIFEST).withColumn("published_at", F.current_timestamp())
      .write.mode("append").parquet(f"{warehouse}/published"))
+    log.info("published run %s: %d hourly and %d daily rows", run_id, run.rows_written["hourly"],
+             run.rows_written["daily"])
     return run
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from weatherlake import schemas
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 MANIFEST = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -134,7 +134,7 @@ def publish_facts(spark: SparkSession, warehouse: str, hourly: DataFrame, daily:
     row = (run_id, None, run.rows_written["hourly"], run.rows_written["daily"])
     (spark.createDataFrame([row], MANIFEST).withColumn("published_at", F.current_timestamp())
      .write.mode("append").parquet(f"{warehouse}/published"))
-    log.info("published run %s: %d hourly and %d daily rows", run_id, run.rows_written["hourly"],
+    logger.info("published run %s: %d hourly and %d daily rows", run_id, run.rows_written["hourly"],
              run.rows_written["daily"])
     return run
 

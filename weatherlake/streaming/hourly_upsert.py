@@ -6,8 +6,9 @@ default, or a day).  Each
 micro-batch lands its new messages in staging, turns them into candidate
 rows (same parsing, dropping, category and exact-name join as a rebuild),
 and merges them into only the period partitions they touch: the touched
-partitions are read (pruned through a broadcast semi-join on the partition
-column), the reading with the highest offset, then partition, wins each key,
+periods (bounded by the calendar, not by the data) are collected and used as
+a literal partition filter, so only those partitions are read; the reading
+with the highest offset, then partition, wins each key,
 and the result replaces exactly those partitions (dynamic partition
 overwrite).  Merging takes a maximum per key, so replaying a micro-batch or
 restarting from the checkpoint gives the same table.
@@ -69,8 +70,10 @@ def merge_into_hourly(spark: SparkSession, path: str, updates: DataFrame, granul
     scratch = new_run_dir(spark, "hourly-merge")
     _write_partitioned(updates, f"{scratch}/updates", "error", granularity)
     updates = spark.read.parquet(f"{scratch}/updates")
-    touched = updates.select(PERIOD_COLUMN).distinct()
-    current = spark.read.parquet(path).join(F.broadcast(touched), PERIOD_COLUMN, "left_semi")
+    touched = [r[0] for r in updates.select(PERIOD_COLUMN).distinct().collect()]
+    if not touched:
+        return
+    current = spark.read.parquet(path).where(F.col(PERIOD_COLUMN).isin(touched))
     columns = [*HOURLY_COLUMNS, *POSITION_COLUMNS]
     merged = dedupe_readings(current.select(*columns).unionByName(updates.select(*columns)), ("city_id", "reading_time"))
     merged.write.parquet(f"{scratch}/merged")

@@ -139,3 +139,14 @@ def test_position_ids_are_unique_and_guarded(spark):
     bad = spark.createDataFrame([(0, -1)], "p int, o bigint")
     with pytest.raises(PySparkException):
         bad.select(position_id(F.col("p"), F.col("o"))).collect()
+
+
+def test_spread_only_widens_narrow_inputs(spark):
+    from weatherlake.sources.tables import spread
+
+    narrow = spark.range(100).coalesce(1)
+    wide = spark.range(0, 100, 1, 16)
+    target = spark.sparkContext.defaultParallelism
+    assert spread(narrow).rdd.getNumPartitions() == target
+    assert spread(wide).rdd.getNumPartitions() == max(16, target) if target > 16 else spread(wide) is wide
+    assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))

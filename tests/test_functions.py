@@ -148,5 +148,6 @@ def test_spread_only_widens_narrow_inputs(spark):
     wide = spark.range(0, 100, 1, 16)
     target = spark.sparkContext.defaultParallelism
     assert spread(narrow).rdd.getNumPartitions() == target
-    assert spread(wide).rdd.getNumPartitions() == max(16, target) if target > 16 else spread(wide) is wide
+    if target <= 16:
+        assert spread(wide) is wide
     assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -38,6 +38,15 @@ def read_ranks(path: str) -> tuple[bytes, ...]:
     return tuple(ranks[i] for i in range(len(ranks)))
 
 
+def piece_finder() -> Callable[[str], list[str]]:
+    """Cuts a text into pieces, with white space as Unicode defines it."""
+    spaces = (("[^\\s", r"[^\p{White_Space}"), ("\\s", r"\p{White_Space}"), ("\\S", r"\P{White_Space}"))
+    pattern = PIECES
+    for short, long in spaces:
+        pattern = pattern.replace(short, long)
+    return regex.compile(pattern).findall
+
+
 class Encoder(dict):
     """Encodes with one vocabulary, given in rank order; as a dict, it holds the encoded pieces it has met.
 
@@ -57,8 +66,7 @@ class Encoder(dict):
                         for t in tokens]
         self.automaton.make_automaton()
         self.compatible: dict[int, bool] = {}
-        self.pieces = regex.compile(PIECES.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}")
-                                    .replace(r"\S", r"\P{White_Space}")).findall
+        self.pieces = piece_finder()
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""

@@ -11,7 +11,7 @@ from weatherlake.llm.storage import stored
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges(a, b)``, the component being its smallest node.
 
-    Alternates two steps until nothing changes: every node hands its smaller
+    Alternates two steps until only stars are left: every node hands its smaller
     neighbours' minimum to its larger neighbours, then to its smaller ones.
     Both keep the components and shrink the graph to stars in a number of
     rounds that grows with the logarithm of its size.  A node with very many
@@ -20,8 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = _clean(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     edges = stored(edges, "edges")
-    before = None
-    while True:
+    while not _all_stars(edges):
         both = edges.union(edges.select("b", "a"))
         low = stored(both.groupBy("a").agg(F.min("b").alias("low")), "neighbour-minimum")
         larger = (both.filter("b > a").join(low, "a")
@@ -30,13 +29,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         low = stored(edges.groupBy("a").agg(F.min("b").alias("low")), "neighbour-minimum")
         smaller = edges.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = stored(_clean(smaller.union(low)), "edges")
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
     return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .union(edges.select("b", "b").distinct()))
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour at most, which has none itself."""
+    torn = edges.groupBy("a").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("a")
+    chained = edges.join(edges.select(F.col("b").alias("a")), "a", "left_semi").select("a")
+    return torn.union(chained).isEmpty()
+
+
 def _clean(edges: DataFrame) -> DataFrame:
     return edges.filter("a > b").distinct()

@@ -126,25 +126,26 @@ def _confirmed_links(texts: DataFrame, buckets: DataFrame) -> DataFrame:
     order = F.xxhash64("doc_id", "bucket")
     centres = stored(members.groupBy("bucket").agg(F.min(F.struct(order.alias("o"), "doc_id", "n_shingles")).alias("c")),
                      "bucket-centres").select("bucket", "c.*").withColumn("part", F.lit(None).cast("long"))
-    links = _similar(_star_edges(members.withColumn("part", F.lit(None).cast("long")), centres), sets)
-    done = 1
+    new = stored(_similar(_star_edges(members.withColumn("part", F.lit(None).cast("long")), centres), sets), "links")
+    links, components, done = new, None, 1
     while True:
-        links = stored(links, "links")
-        components = stored(connected_components(links), "components")
+        if components is None or not new.isEmpty():
+            links = links if components is None else links.union(new)
+            components = stored(connected_components(links), "components")
+            members = stored(members.drop("part").join(components, F.col("doc_id") == F.col("node"), "left")
+                             .select("bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("part")),
+                             "bucket-members")
         # A bucket whose members are all in one component, or have all been centres, has nothing left to find.
-        parts = stored(members.drop("part").join(components, F.col("doc_id") == F.col("node"), "left")
-                       .select("bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("part")),
-                       "bucket-parts")
-        apart = (parts.groupBy("bucket").agg(F.min("part").alias("x"), F.max("part").alias("y"),
-                                             F.count(F.lit(1)).alias("n"))
+        apart = (members.groupBy("bucket").agg(F.min("part").alias("x"), F.max("part").alias("y"),
+                                               F.count(F.lit(1)).alias("n"))
                  .filter((F.col("x") < F.col("y")) & (F.col("n") > done)).select("bucket"))
-        members = stored(parts.join(stored(apart, "open-buckets"), "bucket"), "bucket-members")
+        members = stored(members.join(stored(apart, "open-buckets"), "bucket"), "bucket-members")
         if members.isEmpty():
             return components
         rank = F.row_number().over(Window.partitionBy("bucket").orderBy(order, "doc_id"))
         centres = members.withColumn("rank", rank).filter(F.col("rank") <= done + CENTRES)
         centres = stored(centres.filter(F.col("rank") > done).drop("rank"), "bucket-centres")
-        links = links.union(_similar(_star_edges(members, centres), sets))
+        new = stored(_similar(_star_edges(members, centres), sets), "links")
         done += CENTRES
 
 

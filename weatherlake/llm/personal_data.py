@@ -46,7 +46,7 @@ KNOWN_PARTS = {
 #: Words near a value that say what it is.
 CUES = r"(?i)\b(e-?mail|contact|write|phone|tel|call|mobile|fax|card|visa|credit|ip|host|ssn|social|id)\b"
 LABELERS = ["form", "parts", "cue"]
-EM_STEPS = 12
+EM_STEPS = 8
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -122,7 +122,7 @@ def train_classifier(patterns: DataFrame) -> Column:
                   .filter("weight > 0").select("features", "label", "weight").coalesce(1), "span-votes")
     if rows.isEmpty():
         return F.lit(-1.0)
-    model = LogisticRegression(weightCol="weight", regParam=0.001, standardization=False, maxIter=30).fit(rows)
+    model = LogisticRegression(weightCol="weight", regParam=0.001, standardization=False, maxIter=15).fit(rows)
     return sum((c * float(w) for c, w in zip(_features(), model.coefficients)), F.lit(float(model.intercept)))
 
 

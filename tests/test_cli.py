@@ -3,6 +3,7 @@
 import pytest
 
 from weatherlake.__main__ import JOBS, main
+from weatherlake.plans.ingest import FetchFailed
 
 
 def test_every_job_name_is_a_function_of_spark_and_folder():
@@ -21,3 +22,8 @@ def test_runs_and_writes(spark, sf001, tmp_path, capsys):
 def test_unknown_job_is_refused(sf001):
     with pytest.raises(SystemExit):
         main(["no_such_job", sf001])
+
+
+def test_ingest_with_failed_responses_ends_with_an_error(sf001):
+    with pytest.raises(FetchFailed):
+        main(["ingest_live", sf001])

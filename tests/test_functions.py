@@ -17,6 +17,7 @@ from weatherlake.functions.readings import (
     zero_if_missing,
 )
 from weatherlake.operators.cleaning import join_city_key
+from weatherlake.plans.reports import hour_coverage
 
 
 def test_weather_category_every_code(spark):
@@ -151,3 +152,21 @@ def test_spread_only_widens_narrow_inputs(spark):
     if target <= 16:
         assert spread(wide) is wide
     assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
+
+
+def test_payload_texts_of_another_json_type_are_null(spark):
+    payloads = ['{"city_name": 123, "time": "2024-01-01", "weather_code": 3}', '{"city_name": ["a"], "time": 5}',
+                '{"city_name": "Lundmoor", "time": null}', "{oops", None]
+    df = spark.createDataFrame([(p,) for p in payloads], "s string").select(F.inline(F.array(parse_payload(F.col("s")))))
+    assert [(r.city_name, r.time, r.weather_code) for r in df.collect()] == [
+        (None, "2024-01-01", 3), (None, None, None), ("Lundmoor", None, None), (None, None, None), (None, None, None)]
+
+
+def test_expected_hours_ignore_clock_changes(spark):
+    rows = spark.createDataFrame([(1, dt.datetime(2024, 3, 10, 2)), (1, dt.datetime(2024, 3, 10, 5))], "city_id long, reading_time timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert hour_coverage(rows).first().expected_hours == 4
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

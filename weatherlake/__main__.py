@@ -44,7 +44,9 @@ def main(argv=None) -> None:
     parser.add_argument("--output", help="write the result here as Parquet")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"weatherlake-{args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.folder)
+    # An ingest whose fetches failed must not look like a success to a scheduler.
+    options = {"raise_on_failure": True} if args.job in ("ingest_live", "ingest_backfill") else {}
+    result = JOBS[args.job](spark, args.folder, **options)
     if args.output:
         result.write.mode("error").parquet(args.output)
     else:

@@ -29,10 +29,12 @@ def parse_payload(text: Column) -> Column:
     """Typed struct of the seven reading fields of a JSON payload.
 
     A field of the wrong JSON type is null: measures accept numbers only,
-    ``weather_code`` an integer literal only.  ``NaN`` and ``Infinity`` are not
+    ``weather_code`` an integer literal only, ``city_name`` and ``time`` strings only.  ``NaN`` and ``Infinity`` are not
     JSON, and a payload holding them parses to nulls throughout.
     """
-    return F.from_json(text, PAYLOAD_DDL, {"allowNonNumericNumbers": "false"})
+    # Spark reads any JSON value into a string column, so a key whose value isn't a string is renamed away first.
+    typed = F.regexp_replace(text, r'"(?:city_name|time)"(?=\s*:\s*[^"\s])', '"-"')
+    return F.from_json(typed, PAYLOAD_DDL, {"allowNonNumericNumbers": "false"})
 
 
 def parse_reading_time(text: Column) -> Column:

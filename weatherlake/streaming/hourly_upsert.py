@@ -26,7 +26,7 @@ from weatherlake.operators.cleaning import (
     hourly_from_candidates,
     hourly_from_staging,
 )
-from weatherlake.plans.staging import Drain
+from weatherlake.plans.staging import Drain, staged_rows_of
 from weatherlake.schemas import HOURLY_COLUMNS
 from weatherlake.session import new_run_dir
 from weatherlake.sources.staging import rejects_table, staging_table
@@ -69,7 +69,8 @@ def merge_into_hourly(spark: SparkSession, path: str, updates: DataFrame, granul
     """Merge candidate hourly rows (with positions) into the stored fact at ``path``."""
     scratch = new_run_dir(spark, "hourly-merge")
     _write_partitioned(updates, f"{scratch}/updates", "error", granularity)
-    updates = spark.read.parquet(f"{scratch}/updates")
+    schema = updates.withColumn(PERIOD_COLUMN, period_of(F.col("reading_time"), granularity)).schema
+    updates = spark.read.schema(schema).parquet(f"{scratch}/updates")  # a batch may hold nothing new
     touched = [r[0] for r in updates.select(PERIOD_COLUMN).distinct().collect()]
     if not touched:
         return
@@ -82,10 +83,15 @@ def merge_into_hourly(spark: SparkSession, path: str, updates: DataFrame, granul
 
 def upsert_stream(spark: SparkSession, stream: DataFrame, city_dim: DataFrame, staging, rejects,
                   hourly_path: str, checkpoint: str, granularity: str = "month") -> None:
-    """Drain ``stream`` into staging and merge each micro-batch's new readings into the hourly fact."""
+    """Drain ``stream`` into staging and merge each micro-batch's readings into the hourly fact.
 
-    def merge(drained: Drain, _batch_id: int) -> None:
-        candidates = hourly_candidates(drained.appended, city_dim)
+    All staged rows at the batch's positions are merged, not only those just
+    appended: after a crash between the two steps, the replayed batch finds its
+    rows staged and still merges them.
+    """
+
+    def merge(_drained: Drain, batch: DataFrame) -> None:
+        candidates = hourly_candidates(staged_rows_of(batch, staging), city_dim)
         merge_into_hourly(spark, hourly_path, hourly_from_candidates(candidates, keep_position=True), granularity)
 
     run_drain_stream(stream, staging, rejects, checkpoint, on_drain=merge)
@@ -103,6 +109,6 @@ def upsert_hourly_from_log(spark: SparkSession, folder: str) -> DataFrame:
     rejects = rejects_table(spark, f"{run}/rejects")
     hourly_path = f"{run}/hourly"
     create_hourly_with_positions(staging.read(), city_dim, hourly_path)
-    upsert_stream(spark, log_stream(spark, folder, "weather_messages.parquet"), city_dim, staging, rejects,
+    upsert_stream(spark, log_stream(spark, table_path(folder, "weather_messages")), city_dim, staging, rejects,
                   hourly_path, f"{run}/checkpoint")
     return read_hourly(spark, hourly_path)

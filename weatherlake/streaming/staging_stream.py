@@ -22,13 +22,14 @@ from weatherlake.sources.staging import AppendOnlyTable, rejects_table, staging_
 from weatherlake.sources.tables import table_path
 
 
-def log_stream(spark: SparkSession, folder: str, file_pattern: str = "*",
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """The Parquet files of ``folder`` matching ``file_pattern``, read as a stream with the log's schema."""
-    reader = spark.readStream.schema(schemas.MESSAGE_LOG).option("pathGlobFilter", file_pattern)
+def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The message log stored at ``path``, one Parquet file or a folder of part files, read as a stream."""
+    reader = spark.readStream.schema(schemas.MESSAGE_LOG)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # Spark streams a plain path only if it is a folder; a pattern that matches just this path may also be a file.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def run_drain_stream(
@@ -36,14 +37,17 @@ def run_drain_stream(
     staging: AppendOnlyTable,
     rejects: AppendOnlyTable,
     checkpoint: str,
-    on_drain: Callable[[Drain, int], None] | None = None,
+    on_drain: Callable[[Drain, DataFrame], None] | None = None,
 ) -> None:
-    """Drain ``stream`` into ``staging`` until the available messages are consumed."""
+    """Drain ``stream`` into ``staging`` until the available messages are consumed.
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
+    ``on_drain`` gets each drain's result and the batch of messages it drained.
+    """
+
+    def each_batch(batch: DataFrame, _batch_id: int) -> None:
         drained = drain_log(batch, staging, rejects)
         if on_drain is not None:
-            on_drain(drained, batch_id)
+            on_drain(drained, batch)
 
     query = (
         stream.writeStream.foreachBatch(each_batch)
@@ -59,6 +63,6 @@ def stream_stage_messages(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "staging-stream")
     staging = staging_table(spark, f"{run}/staging", [table_path(folder, "weather_staging")])
     rejects = rejects_table(spark, f"{run}/rejects")
-    stream = log_stream(spark, folder, "weather_messages.parquet")
+    stream = log_stream(spark, table_path(folder, "weather_messages"))
     run_drain_stream(stream, staging, rejects, f"{run}/checkpoint")
     return staging.read()

@@ -26,4 +26,4 @@ def test_unknown_job_is_refused(sf001):
 
 def test_ingest_with_failed_responses_ends_with_an_error(sf001):
     with pytest.raises(FetchFailed):
-        main(["ingest_live", sf001])
+        main(["ingest_backfill", sf001])

@@ -36,16 +36,23 @@ JOBS = {
     )
 }
 
+SHARING_JOBS = ("ingest_live", "ingest_backfill", "rebuild_warehouse")
+
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="weatherlake", description="Run a weatherlake job over a folder of tables.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("folder", help="folder holding <table>.parquet inputs")
     parser.add_argument("--output", help="write the result here as Parquet")
+    parser.add_argument("--warehouse", help="lasting folder that ingests and rebuilds share")
     args = parser.parse_args(argv)
+    if args.warehouse and args.job not in SHARING_JOBS:
+        parser.error(f"--warehouse is for {', '.join(SHARING_JOBS)}")
     spark = SparkSession.builder.appName(f"weatherlake-{args.job}").getOrCreate()
     # An ingest whose fetches failed must not look like a success to a scheduler.
     options = {"raise_on_failure": True} if args.job in ("ingest_live", "ingest_backfill") else {}
+    if args.warehouse:
+        options["warehouse"] = args.warehouse
     result = JOBS[args.job](spark, args.folder, **options)
     if args.output:
         result.write.mode("error").parquet(args.output)

@@ -32,6 +32,9 @@ MANIFEST = T.StructType([
     T.StructField("daily_rows", T.LongType()),
 ])
 
+#: The run that holds the empty facts of a new warehouse.
+FIRST_RUN = "empty"
+
 
 class FactCheckFailed(RuntimeError):
     """Raised when facts break a declared constraint; nothing is published."""
@@ -72,8 +75,18 @@ def write_counted(df: DataFrame, path: str, mode: str = "error", partition_by=No
 
 
 def create_tables(spark: SparkSession, warehouse: str) -> None:
-    """Create the publication list if absent; facts then read as empty tables."""
-    read_or_create(spark, f"{warehouse}/published", MANIFEST)
+    """Create the publication list and empty hourly and daily facts if there are none yet."""
+    if latest_run(spark, warehouse) is None:
+        first = f"{warehouse}/runs/{FIRST_RUN}"
+        spark.createDataFrame([], schemas.HOURLY).write.mode("ignore").parquet(f"{first}/hourly")
+        spark.createDataFrame([], schemas.DAILY).write.mode("ignore").parquet(f"{first}/daily")
+        _list_run(spark, warehouse, FIRST_RUN, 0, 0)
+
+
+def _list_run(spark: SparkSession, warehouse: str, run_id: str, hourly_rows: int, daily_rows: int) -> None:
+    """Publish a written run: from now on readers take it."""
+    (spark.createDataFrame([(run_id, None, hourly_rows, daily_rows)], MANIFEST)
+     .withColumn("published_at", F.current_timestamp()).write.mode("append").parquet(f"{warehouse}/published"))
 
 
 def _fact_check_counts(df: DataFrame, key: tuple[str, ...], city_dim: DataFrame):
@@ -131,9 +144,7 @@ def publish_facts(spark: SparkSession, warehouse: str, hourly: DataFrame, daily:
     violations = fact_violations(written_hourly, written_daily, city_dim)
     if violations:
         raise FactCheckFailed(violations)
-    row = (run_id, None, run.rows_written["hourly"], run.rows_written["daily"])
-    (spark.createDataFrame([row], MANIFEST).withColumn("published_at", F.current_timestamp())
-     .write.mode("append").parquet(f"{warehouse}/published"))
+    _list_run(spark, warehouse, run_id, run.rows_written["hourly"], run.rows_written["daily"])
     logger.info("published run %s: %d hourly and %d daily rows", run_id, run.rows_written["hourly"],
              run.rows_written["daily"])
     return run

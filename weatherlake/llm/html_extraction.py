@@ -5,7 +5,9 @@ fixed amount.  One linear scan finds the stretch with the highest sum: long
 runs of words with few tags, which is where articles are.  The scores are those
 that best find the article on pages that mark theirs, with the marks hidden, so
 no page has to be labelled by hand.  Inside the stretch, blocks that are plainly not the
-article's own (menus, forms, adverts, reader comments) are left out.
+article's own (menus, forms, adverts, reader comments) are left out.  Where a
+page marks its article, tags and such blocks inside it cost nothing, so that
+the stretch spans all of it.
 """
 
 from __future__ import annotations
@@ -71,7 +73,7 @@ def parse(page: str) -> Iterator[tuple[str, str, bool, bool]]:
             side = tag in SIDE_TAGS and not (tag == "header" and inside) or bool(names and tag not in ("body", "html", *MAIN_TAGS)
                                                                              and SIDE_NAMES.search(names))
             open_tags.append((tag, side))
-        yield "tag", " " if tag == "br" else "", False, False
+        yield "tag", " " if tag == "br" else "", any(name in MAIN_TAGS for name, _ in open_tags), False
 
 
 def best_stretch(values: list[float]) -> tuple[int, int]:
@@ -90,9 +92,9 @@ def main_text(page: str | None, scores: dict[str, float]) -> str:
     """Blocks of the best-scoring stretch of the page, two line feeds between them; empty if it has none."""
     pieces = list(parse(page or ""))
     marked = any(main and place != "side" for place, _, main, _ in pieces)
-    values = [scores["tag"] if place == "tag" else
+    values = [0.0 if marked and main and place in ("tag", "side") else scores["tag"] if place == "tag" else
               scores["outside" if marked and place in ("plain", "list", "link") else place] * len(text.split())
-              for place, text, _, _ in pieces]
+              for place, text, main, _ in pieces]
     blocks: list[list[str]] = []
     broken = True
     for place, text, main, new_block in pieces[slice(*best_stretch(values))]:

@@ -13,7 +13,8 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from weatherlake.plans import climate, ingest, models, pipeline_steps, refresh, reports, staging, warehouse
+from weatherlake.plans import climate, collection, ingest, models, pipeline_steps, refresh, reports, staging, warehouse
+from weatherlake.sources.provider import fetch_responses
 from weatherlake.streaming import hourly_upsert, staging_stream
 
 JOBS = {
@@ -32,11 +33,13 @@ JOBS = {
         models.next_hour_temperature, models.weather_category_classifier, models.city_climate_clusters,
         pipeline_steps.deduplicated_readings, pipeline_steps.daily_stats, pipeline_steps.category_counts_per_day,
         pipeline_steps.dominant_category, pipeline_steps.rebuild_row_counts, pipeline_steps.union_live_history,
-        pipeline_steps.browse_warehouse,
+        pipeline_steps.browse_warehouse, collection.fetch_provider_responses, collection.backfill_warehouse,
+        collection.update_reports,
     )
 }
 
-SHARING_JOBS = ("ingest_live", "ingest_backfill", "rebuild_warehouse")
+COLLECTION_JOBS = ("backfill_warehouse", "update_reports")
+SHARING_JOBS = ("ingest_live", "ingest_backfill", "rebuild_warehouse", *COLLECTION_JOBS)
 
 
 def main(argv=None) -> None:
@@ -45,14 +48,22 @@ def main(argv=None) -> None:
     parser.add_argument("folder", help="folder holding <table>.parquet inputs")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--warehouse", help="lasting folder that ingests and rebuilds share")
+    parser.add_argument("--run", help="name of a collection run; starting it again goes on where it stopped")
+    parser.add_argument("--online", action="store_true", help="ask the weather provider, not the replies in the folder")
     args = parser.parse_args(argv)
+    if (args.run or args.online) and args.job not in COLLECTION_JOBS:
+        parser.error(f"--run and --online are for {', '.join(COLLECTION_JOBS)}")
     if args.warehouse and args.job not in SHARING_JOBS:
         parser.error(f"--warehouse is for {', '.join(SHARING_JOBS)}")
     spark = SparkSession.builder.appName(f"weatherlake-{args.job}").getOrCreate()
     # An ingest whose fetches failed must not look like a success to a scheduler.
-    options = {"raise_on_failure": True} if args.job in ("ingest_live", "ingest_backfill") else {}
+    options = {"raise_on_failure": True} if args.job in ("ingest_live", "ingest_backfill", *COLLECTION_JOBS) else {}
     if args.warehouse:
         options["warehouse"] = args.warehouse
+    if args.run:
+        options["run"] = args.run
+    if args.online:
+        options["fetch"] = fetch_responses
     result = JOBS[args.job](spark, args.folder, **options)
     if args.output:
         result.write.mode("error").parquet(args.output)

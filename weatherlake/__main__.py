@@ -13,7 +13,20 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from weatherlake.plans import climate, collection, ingest, models, pipeline_steps, refresh, reports, staging, warehouse
+from weatherlake.plans import (
+    climate,
+    collection,
+    ingest,
+    models,
+    pipeline_steps,
+    places,
+    refresh,
+    reports,
+    revisions,
+    series,
+    staging,
+    warehouse,
+)
 from weatherlake.sources.provider import fetch_responses
 from weatherlake.streaming import hourly_upsert, staging_stream
 
@@ -34,7 +47,7 @@ JOBS = {
         pipeline_steps.deduplicated_readings, pipeline_steps.daily_stats, pipeline_steps.category_counts_per_day,
         pipeline_steps.dominant_category, pipeline_steps.rebuild_row_counts, pipeline_steps.union_live_history,
         pipeline_steps.browse_warehouse, collection.fetch_provider_responses, collection.backfill_warehouse,
-        collection.update_reports,
+        collection.update_reports, series.complete_hourly_series, places.nearest_known_city, revisions.reading_revisions,
     )
 }
 

@@ -62,6 +62,18 @@ def hours_later(reading_time: Column, hours: int) -> Column:
     return F.timestamp_add("HOUR", F.lit(hours), reading_time)
 
 
+def wall_clock_seconds(reading_time: Column) -> Column:
+    """Seconds from 1970 to a zone-free timestamp, every day having 24 hours."""
+    t = reading_time
+    return (F.unix_date(t.cast("date")) * F.lit(86_400) + F.hour(t) * 3_600 + F.minute(t) * 60
+            + F.extract(F.lit("SECOND"), t).cast("double"))
+
+
+def is_finite(value: Column) -> Column:
+    """Whether a double is a number: not null, not NaN and not infinite."""
+    return value.isNotNull() & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
+
+
 def weather_category(code: Column) -> Column:
     """Category label of a weather code, as one flat CASE expression."""
     expr = None

@@ -28,7 +28,7 @@ from weatherlake.plans import (
     warehouse,
 )
 from weatherlake.sources.provider import fetch_responses
-from weatherlake.streaming import hourly_upsert, staging_stream
+from weatherlake.streaming import hourly_upsert, live_board, staging_stream
 
 JOBS = {
     f.__name__: f
@@ -41,7 +41,8 @@ JOBS = {
         warehouse.check_foreign_key, warehouse.conflicting_readings, warehouse.unknown_cities,
         staging.stage_messages, staging.staging_load_counts, staging.reject_messages,
         staging.approx_distinct_reading_times, staging_stream.stream_stage_messages,
-        hourly_upsert.upsert_hourly_from_log, refresh.refresh_warehouse_from_log, refresh.late_day_corrections,
+        hourly_upsert.upsert_hourly_from_log, hourly_upsert.upsert_daily_from_log, live_board.live_conditions,
+        refresh.refresh_warehouse_from_log, refresh.late_day_corrections,
         ingest.fetch_failures, ingest.ingest_live, ingest.ingest_backfill, ingest.seed_cities,
         models.next_hour_temperature, models.weather_category_classifier, models.city_climate_clusters,
         pipeline_steps.deduplicated_readings, pipeline_steps.daily_stats, pipeline_steps.category_counts_per_day,

@@ -45,8 +45,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     A small file is one scan split, which would leave per-row work such as
     JSON parsing to a single task; large inputs already have many splits and
-    pass through unchanged.
+    pass through unchanged, and so does a stream.
     """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 

@@ -28,7 +28,8 @@ from weatherlake.sources.tables import read_table
 #: How texts are cut into pieces that are encoded separately, as the rank files' vocabularies expect.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-REMEMBERED = 500_000
+#: Most pieces an encoder remembers, and half the token pairs; together at most about 60 MB.
+REMEMBERED = 200_000
 
 
 def read_ranks(path: str) -> tuple[bytes, ...]:
@@ -76,6 +77,11 @@ class Encoder(dict):
             self.compatible.clear()
         return b"".join(map(self.__getitem__, self.pieces(text)))
 
+    def forget(self) -> None:
+        """Free what was remembered, so that an idle worker process holds the vocabulary only."""
+        self.clear()
+        self.compatible.clear()
+
     def decode(self, ids: bytes) -> bytes:
         """The bytes that the ids stand for."""
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -159,6 +165,7 @@ def encode_texts(docs: DataFrame, rank_file: str, decode: bool = False) -> DataF
                 if decode:
                     columns["decoded"] = pa.array(map(encoder.decode, ids), pa.binary())
                 yield pa.RecordBatch.from_pydict(columns)
+        encoder.forget()
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
             .mapInArrow(run, "doc_id long, n_tokens long, ids binary" + ", decoded binary" * decode))

@@ -26,36 +26,61 @@ from weatherlake.sources.tables import read_table
 #: Pages with a marked article that the scores are counted on, at most.
 LABELLED_PAGES = 2000
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|select|textarea|button)\b.*?(?:</\1\s*>|\Z)"
+#: Comments, elements without text of their own, tags with their attributes, and text. A self-closed or unclosed icon,
+#: list or button is a plain tag, so it can't take the rest of the page with it.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|textarea)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+                   r"|<(svg|select|button)(?=[\s>])(?:[^>]*[^/>])?>.*?</\2\s*>"
                    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/][^>]*>?|<[a-z][^<>]*\Z|[^<]+|<", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-#: Names of classes and ids that say that a block isn't the article's own.
-SIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar|footer|masthead|"
-                        r"cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|share|sharing|social|related|"
-                        r"recommend\w*|comments?|replies|disqus|complementary|contentinfo|navigation|search|login)(?:$|[\s_-])", re.I)
+#: Whole names of classes, ids and roles that say that a block isn't the article's own. The telling word may be
+#: qualified (``site-footer``) or name a box (``share-buttons``), but not say what the layout has (``has-sidebar``)
+#: or qualify a topic (``social-history``).
+SIDE_NAMES = re.compile(r"(?:(?!has|no|with|without)[a-z0-9]+[_-]+)*"
+                        r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar|footer|masthead|cookies?|"
+                        r"consent|notice|alert|popup|modal|newsletter|subscribe|share|sharing|social|related|recommend\w*|comments?|"
+                        r"replies|disqus|complementary|contentinfo|navigation|search|login)"
+                        r"(?:[_-]+(?:area|articles|bar|block|body|bottom|box|buttons|container|content|form|icons|inner|items?|left|"
+                        r"links?|list|main|posts|right|section|signup|slot|stories|thread|top|unit|widget|wrap|wrapper|[0-9]+))*", re.I)
 SIDE_TAGS = {"head", "nav", "header", "footer", "aside", "form", "dialog"}
 MAIN_TAGS = {"article", "main"}
 BLOCK_TAGS = SIDE_TAGS | MAIN_TAGS | set(
     "address blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr html li "
     "ol p pre section summary table tbody td tfoot th thead title tr ul".split())
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
+#: Why a block is a side block: its tag or its names.
+TAGGED, NAMED = 1, 2
 #: Score of a word by its place, and of a tag. With an article marked, other words are ``outside``.
 SCORES = {"main": 2.0, "outside": -1.0, "plain": 1.0, "list": 0.3, "link": -0.5, "side": -0.3, "tag": -0.3}
 CHOICES = [SCORES | {"tag": tag, "side": side, "link": link}
            for tag in (-0.3, -0.1, -0.5, -1.0, -2.0) for side in (-0.3, -1.0) for link in (-0.5, 0.3)]
 
 
-def parse(page: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """The page's pieces in order: ``(place, text, in_article, starts_block)``; a tag has the place ``tag`` and no text."""
-    open_tags: list[tuple[str, bool]] = []
+def _side(open_tags: list[tuple[str, int]], anywhere: bool) -> bool:
+    """Whether text below these tags stands beside the article.
+
+    Around a marked article only names count, since a form or an unclosed menu
+    may hold the whole page, and with ``anywhere`` nothing does.
+    """
+    main = next((i for i, (name, _) in enumerate(open_tags) if name in MAIN_TAGS), None)
+    if main is None:
+        return any(side for _, side in open_tags)
+    return any(side for _, side in open_tags[main:]) or not anywhere and any(side == NAMED for _, side in open_tags[:main])
+
+
+def parse(page: str, anywhere: bool = False) -> Iterator[tuple[str, str, bool, bool]]:
+    """The page's pieces in order: ``(place, text, in_article, starts_block)``; a tag has the place ``tag`` and no text.
+
+    With ``anywhere``, articles marked within side blocks count too.
+    """
+    open_tags: list[tuple[str, int]] = []
     new_block = True
     for match in TOKEN.finditer(page):
-        piece, tag = match.group(), match.group(3)
+        piece, tag = match.group(), match.group(4)
         if tag is None:
             if piece[0] != "<" or piece == "<":
                 names = [name for name, _ in open_tags]
                 main = bool(MAIN_TAGS.intersection(names))
-                place = ("side" if any(side for _, side in open_tags) else "link" if "a" in names and not main
+                place = ("side" if _side(open_tags, anywhere) else "link" if "a" in names and not main
                          else "main" if main else "list" if "li" in names or "td" in names else "plain")
                 yield place, piece, main, new_block
                 new_block = False
@@ -63,15 +88,18 @@ def parse(page: str) -> Iterator[tuple[str, str, bool, bool]]:
         tag = tag.lower()
         if tag in BLOCK_TAGS:
             new_block = True
-        if match.group(2):
+        if match.group(3):
             at = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
             if at is not None:
                 del open_tags[at:]
-        elif tag not in VOID_TAGS and not match.group(4).endswith("/"):
-            names = " ".join("".join(m) for m in NAMES.findall(match.group(4)))
+        elif tag not in VOID_TAGS and not match.group(5).endswith("/"):
+            names = " ".join("".join(m) for m in NAMES.findall(match.group(5))).split()
             inside = any(name in MAIN_TAGS for name, _ in open_tags)
-            side = tag in SIDE_TAGS and not (tag == "header" and inside) or bool(names and tag not in ("body", "html", *MAIN_TAGS)
-                                                                             and SIDE_NAMES.search(names))
+            side = TAGGED if tag in SIDE_TAGS and not (tag == "header" and inside) else 0
+            if tag not in ("body", "html", *MAIN_TAGS) and any(map(SIDE_NAMES.fullmatch, names)):
+                side = NAMED
+            if tag == "h1":  # a form around a page's title holds the page
+                open_tags = [(name, 0 if name == "form" and kind == TAGGED else kind) for name, kind in open_tags]
             open_tags.append((tag, side))
         yield "tag", " " if tag == "br" else "", any(name in MAIN_TAGS for name, _ in open_tags), False
 
@@ -91,7 +119,10 @@ def best_stretch(values: list[float]) -> tuple[int, int]:
 def main_text(page: str | None, scores: dict[str, float]) -> str:
     """Blocks of the best-scoring stretch of the page, two line feeds between them; empty if it has none."""
     pieces = list(parse(page or ""))
-    marked = any(main and place != "side" for place, _, main, _ in pieces)
+    marked = any(main and place == "main" for place, _, main, _ in pieces)
+    if not marked and any(main and text.strip() for _, text, main, _ in pieces):
+        pieces = list(parse(page, anywhere=True))
+        marked = any(place == "main" for place, _, _, _ in pieces)
     values = [0.0 if marked and main and place in ("tag", "side") else scores["tag"] if place == "tag" else
               scores["outside" if marked and place in ("plain", "list", "link") else place] * len(text.split())
               for place, text, main, _ in pieces]

@@ -47,15 +47,24 @@ def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
               .toDF("doc_id", "blank", "position", "word").withColumn("key", F.lower("word")))
     end = terms.sparkSession.range(1).select(F.lit(END).alias("term"), F.lit(None).cast("long").alias("term_id"))
     keys = stored(terms.union(end).withColumn("key", F.lower("term")), "index-terms")
-    # Full lower-casing finds the term; words beyond ASCII must also equal it with only A-Z lowered.
-    same = (F.octet_length("word") == F.char_length("word")) | (ascii_lower(F.col("word")) == F.col("term"))
+    # Full lower-casing finds the term, which the word must also equal with only A-Z lowered.
+    ascii_word = F.octet_length("word") == F.char_length("word")
+    same = F.col("term_id").isNull() | F.when(ascii_word, F.col("key") == F.col("term")).otherwise(ascii_lower(F.col("word")) == F.col("term"))
     position = F.when(F.col("term_id").isNull(), F.col("position") - F.col("blank")).otherwise(F.col("position"))
     return stored(tokens.join(keys, "key").filter(same).select("doc_id", position.alias("position"), "term_id"), "postings")
 
 
-def item_terms(items: DataFrame) -> DataFrame:
-    """``(item_id, item_position, term, n)`` for every word of every benchmark item; n is the item's word count."""
-    texts = items.select(F.col("item_id").cast("string"), F.array_remove(_split(F.col("text")), "").alias("words"))
+def item_texts(items: DataFrame) -> DataFrame:
+    """``(name, item_id, words)`` of every benchmark item, with a hash of its words as ``item_id``.
+
+    So items need no id of their own to be found, and different texts under one id stay apart.
+    """
+    words = F.array_remove(_split(F.col("text")), "")
+    return items.select(F.col("item_id").cast("string").alias("name"), F.xxhash64(words).alias("item_id"), words.alias("words"))
+
+
+def item_terms(texts: DataFrame) -> DataFrame:
+    """``(item_id, item_position, term, n)`` for every word of every item; n is the item's word count."""
     words = (texts.filter("size(words) > 0").select("item_id", F.size("words").alias("n"), F.posexplode("words"))
              .toDF("item_id", "n", "item_position", "word").withColumn("term", ascii_lower(F.col("word"))).drop("word"))
     return stored(words.withColumn("term_id", F.xxhash64("term")).distinct(), "item-terms")
@@ -112,22 +121,27 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Per document: its words, how many lie in benchmark phrases, and which items those come from.
 
     A phrase is ten consecutive words of an item, or all words of a shorter
-    one; an item without words (or null) matches nothing.  A null or empty
-    text is clean.  Rows with the same ``doc_id`` share their findings; a row
+    one; an item without words (or null) matches nothing.  ``near_items`` are
+    those of which most words stand in place, with or without a whole phrase.
+    An item without an id counts but isn't named.  A null or empty text is clean.  Rows with the same ``doc_id`` share their findings; a row
     without one is counted but can't be matched.  Repeated items count once.
     """
-    terms = item_terms(items)
+    texts = item_texts(items)
+    terms = item_terms(texts)
     index = build_index(docs, terms.select("term", "term_id").distinct())
-    hits = stored(phrase_hits(find_matches(index.filter("term_id is not null"), terms)), "phrase-hits")
+    matches = stored(find_matches(index.filter("term_id is not null"), terms), "item-matches")
+    hits = stored(phrase_hits(matches), "phrase-hits")
     covered = (hits.select("doc_id", F.explode(F.sequence("first", "last")).alias("position")).distinct()
                .groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_hit")))
-    found = (hits.select("doc_id", "item_id").distinct().groupBy("doc_id")
-             .agg(F.sort_array(F.collect_set("item_id")).alias("items")))
-    findings = stored(covered.join(found, "doc_id"), "findings")
+    kinds = hits.select("doc_id", "item_id", F.lit("items").alias("kind")).union(
+        proximity_hits(matches).select("doc_id", "item_id", F.lit("near_items"))).distinct()
+    named = kinds.join(texts.select("item_id", "name").distinct(), "item_id").groupBy("doc_id").agg(
+        *[F.sort_array(F.collect_set(F.when(F.col("kind") == k, F.col("name")))).alias(k) for k in ("items", "near_items")])
+    findings = stored(named.join(covered, "doc_id", "left"), "findings")
     sizes = index.filter("term_id is null").select("doc_id", F.col("position").cast("long").alias("n_words"))
     return (sizes.join(findings, "doc_id", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-                    F.coalesce("items", F.array().cast("array<string>")).alias("items")))
+                    *[F.coalesce(k, F.array().cast("array<string>")).alias(k) for k in ("items", "near_items")]))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,4 +149,4 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     found = contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-                        (F.col("n_hit") > 0).alias("contaminated"))
+                        (F.col("n_hit") > 0).alias("contaminated"), F.size("near_items").cast("long").alias("n_near_items"))

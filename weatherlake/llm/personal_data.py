@@ -1,10 +1,10 @@
 """Personal data in texts: labelers vote on candidate spans, and a classifier learns from their weighted votes.
 
 Strict patterns give spans that always count.  Looser patterns propose further
-candidates.  Three labelers that each may abstain vote on every candidate:
-its form, word lists of known value parts, and cue words around it.  No labels
-exist, so expectation-maximisation estimates from agreement alone how often
-each labeler is right, per vote pattern and not per span.  A logistic
+candidates.  Three labelers vote on each for, against or not at all: its form,
+known parts of such values, and the words around it.  No labels exist, so
+expectation-maximisation estimates from agreement alone how each labeler votes
+on personal data and on other values, per vote pattern and not per span.  A logistic
 regression trained on the resulting probabilities decides on all candidates.
 """
 
@@ -15,7 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherlake.llm.spans import find_spans, per_document
+from weatherlake.llm.spans import add_apart, find_spans, per_document
 from weatherlake.llm.storage import stored
 from weatherlake.sources.tables import read_table
 
@@ -37,15 +37,19 @@ PATTERNS = {
 SIGNS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]", "local_phone": "[0-9][\x20.-][0-9]",
          "masked_email": r"[\[(][aA][tT][\])]", "national_id": "[0-9]-[0-9]"}
 
-#: Value parts that real addresses and numbers have: common top-level domains, card issuers' and country prefixes.
-KNOWN_PARTS = {
-    "email": r"(?i)\.(com|org|net|edu|gov|info|io|de|fr|es|uk|eu)$", "masked_email": r"(?i)(com|org|net|edu|gov|de|fr|es|uk)$",
-    "card": r"^(4|5[1-5]|2[2-7]|3[47]|6)", "phone": r"^\+(1|3[0-9]|4[0-9]|5[1-8]|6[0-6]|7|8[1246]|9[0-58])",
-    "local_phone": r"^\(?[2-9]", "national_id": r"^(?!000|666|9)",
-}
-#: Words near a value that say what it is.
-CUES = r"(?i)\b(e-?mail|contact|write|phone|tel|call|mobile|fax|card|visa|credit|ip|host|ssn|social|id)\b"
+#: Ways of writing that leave little doubt.
+CLEAR_FORMS = {"local_phone": r"^\([0-9]{3}\)\x20[0-9]{3}-[0-9]{4}$", "masked_email": r"(?i)[\[(]dot[\])]"}
+#: Value parts that real addresses and numbers have: common top-level domains, and first digits that are given out.
+KNOWN_PARTS = {"masked_email": r"(?i)(com|org|net|edu|gov|info|io|de|fr|es|uk|eu)$", "local_phone": r"^\(?[2-9]", "national_id": r"^(?!000|666|9)"}
+#: Words near a value that say what it is, and words right before it that say it is a code of another sort.
+CUES = r"(?i)\b(e-?mail|contact|write|phone|tel|call|mobile|fax|ssn|social|id)\b"
+CODES = (r"(?i)\b(sku|part|order|item|model|serial|version|release|invoice|article|lot|batch|case|ticket|catalogue|isbn)"
+         r"\b[^A-Za-z]*(?:(?:no|nr|number|id|code)\b[^A-Za-z]*)?$")
 LABELERS = ["form", "parts", "cue"]
+#: Chances of each vote on personal data and on other values, before anything is learned.
+FIRST_RATES = {"for": (0.7, 0.15), "against": (0.05, 0.5), "none": (0.25, 0.35)}
+#: As many imagined spans of either sort keep the first rates in force until there are more real ones.
+IMAGINED = 20
 EM_STEPS = 8
 
 
@@ -71,45 +75,49 @@ def _base_valid() -> Column:
 
 
 def _votes(spans: DataFrame) -> DataFrame:
-    """1 for, 0 against, null for no opinion."""
-    parts = F.lit(None)
-    for kind, pattern in KNOWN_PARTS.items():
-        parts = F.when(F.col("kind") == kind, F.col("value").rlike(pattern).cast("int")).otherwise(parts)
-    near = F.concat_ws(" ", "before", "after")
-    form = F.when(F.col("kind").isin(BASE_KINDS), F.col("base").cast("int"))
-    return spans.withColumns({"form": form, "parts": parts, "cue": F.when(near.rlike(CUES), 1)})
+    """Every labeler's vote on loose candidates: ``for``, ``against`` or ``none``."""
+    def matches(patterns: dict[str, str]) -> Column:
+        return F.coalesce(*(F.when(F.col("kind") == kind, F.col("value").rlike(p)) for kind, p in patterns.items()))
+
+    return spans.withColumns({
+        "form": F.when(matches(CLEAR_FORMS), "for").otherwise("none"),
+        "parts": F.when(matches(KNOWN_PARTS), "for").otherwise("against"),
+        "cue": F.when(F.col("before").rlike(CODES), "against")
+        .when(F.concat_ws(" ", "before", "after").rlike(CUES), "for").otherwise("none"),
+    })
 
 
-def _probability(prior: float, rates: dict[str, tuple[float, float]]) -> Column:
-    """Probability that a span is personal data, given its votes and each labeler's rate of votes for, if so and if not."""
+def _probability(prior: float, rates: dict[str, dict[str, tuple[float, float]]]) -> Column:
+    """Probability that a span is personal data, given its votes and how often each labeler votes so if it is and if not."""
     yes, no = F.lit(prior), F.lit(1 - prior)
-    for labeler, (hit, slip) in rates.items():
-        vote = F.col(labeler)
-        yes *= F.when(vote == 1, hit).when(vote == 0, 1 - hit).otherwise(1.0)
-        no *= F.when(vote == 1, slip).when(vote == 0, 1 - slip).otherwise(1.0)
+    for labeler, chances in rates.items():
+        chance = F.create_map(*(F.lit(x) for vote, (hit, slip) in chances.items() for x in (vote, F.struct(F.lit(hit), F.lit(slip)))))
+        yes, no = yes * chance[F.col(labeler)]["col1"], no * chance[F.col(labeler)]["col2"]
     return yes / (yes + no)
 
 
 def estimate_votes(patterns: DataFrame) -> DataFrame:
     """``patterns(form, parts, cue, n)`` with the ``probability`` that expectation-maximisation gives each vote pattern."""
-    prior, rates = 0.5, {labeler: (0.8, 0.2) for labeler in LABELERS}
+    prior, rates = 0.5, {labeler: FIRST_RATES for labeler in LABELERS}
     for _ in range(EM_STEPS):
-        weighted = patterns.withColumn("p", _probability(prior, rates))
-        sums = weighted.agg(F.sum(F.col("n") * F.col("p")).alias("yes"), F.sum("n").alias("all"), *(
-            F.sum(F.when(F.col(v) == vote, F.col("n") * share)).alias(f"{v}{vote}{name}")
-            for v in LABELERS for vote in (0, 1) for name, share in (("yes", F.col("p")), ("no", 1 - F.col("p"))))).first()
-        if not sums["all"]:
+        p, n = F.col("p"), F.col("n")
+        shares = [F.sum(n * p).alias("yes"), F.sum(n * (1 - p)).alias("no")]
+        weighted = stored(patterns.withColumn("p", _probability(prior, rates)), "vote-probabilities")
+        every = weighted.agg(*shares).first()
+        if every.yes is None:
             break
-        prior = (sums["yes"] + 1) / (sums["all"] + 2)
-        for v in LABELERS:  # one imagined vote either way keeps the rates away from 0 and 1
-            votes = {k: sums[f"{v}{k}"] or 0.0 for k in ("0yes", "1yes", "0no", "1no")}
-            rates[v] = ((votes["1yes"] + 0.8) / (votes["0yes"] + votes["1yes"] + 1),
-                        (votes["1no"] + 0.2) / (votes["0no"] + votes["1no"] + 1))
+        prior = (every.yes + IMAGINED) / (every.yes + every.no + 2 * IMAGINED)
+        votes = weighted.select("n", "p", F.explode(F.array(*(
+            F.struct(F.lit(v).alias("labeler"), F.col(v).alias("vote")) for v in LABELERS))).alias("v"))
+        sums = {(r.labeler, r.vote): r for r in votes.groupBy("v.labeler", "v.vote").agg(*shares).collect()}
+        rates = {v: {vote: tuple(
+            ((getattr(sums[v, vote], side) if (v, vote) in sums else 0.0) + IMAGINED * first) / (getattr(every, side) + IMAGINED)
+            for side, first in zip(("yes", "no"), chances)) for vote, chances in FIRST_RATES.items()} for v in LABELERS}
     return patterns.withColumn("probability", _probability(prior, rates))
 
 
 def _features() -> list[Column]:
-    return [F.coalesce((F.col(v) == vote).cast("double"), F.lit(0.0)).alias(f"{v}_{vote}") for v in LABELERS for vote in (0, 1)]
+    return [(F.col(v) == vote).cast("double").alias(f"{v}_{vote}") for v in LABELERS for vote in ("for", "against")]
 
 
 def train_classifier(patterns: DataFrame) -> Column:
@@ -117,7 +125,7 @@ def train_classifier(patterns: DataFrame) -> Column:
     judged = estimate_votes(patterns).select("n", "probability", *_features())
     both = judged.withColumn("label", F.explode(F.array(F.lit(0.0), F.lit(1.0)))).withColumn(
         "weight", F.col("n") * F.abs(1 - F.col("label") - F.col("probability")))
-    names = [f"{v}_{vote}" for v in LABELERS for vote in (0, 1)]
+    names = [f"{v}_{vote}" for v in LABELERS for vote in ("for", "against")]
     rows = stored(VectorAssembler(inputCols=names, outputCol="features").transform(both)
                   .filter("weight > 0").select("features", "label", "weight").coalesce(1), "span-votes")
     if rows.isEmpty():
@@ -133,35 +141,35 @@ def personal_data_spans(docs: DataFrame) -> DataFrame:
     candidates that the classifier accepts and that overlap no base span.
     Null and empty texts hold none; an empty table gives no rows.
     """
-    candidates = find_spans(docs, PATTERNS, SIGNS).withColumn("base", _base_valid())
-    # A loose candidate is a form of its own; a strict kind that fails its check isn't a candidate.
-    candidates = candidates.filter(F.col("base") | ~F.col("kind").isin(BASE_KINDS) | (F.col("kind") == "ip"))
+    strict = F.col("kind").isin(BASE_KINDS)
+    candidates = find_spans(docs, PATTERNS, SIGNS).withColumn("base", _base_valid()).filter(F.col("base") | ~strict)
     spans = stored(_votes(candidates).drop("value", "before", "after"), "personal-data-candidates")
-    patterns = stored(spans.groupBy(*LABELERS).agg(F.count(F.lit(1)).alias("n")).coalesce(1), "vote-patterns")
-    added = spans.filter(~F.col("kind").isin(BASE_KINDS) & (train_classifier(patterns) > 0))
-    base = spans.filter("base")
-    b = base.select(F.col("doc_id").alias("id"), F.col("begin").alias("b"), F.col("end").alias("e"))
-    overlap = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("begin") < F.col("e")) & (F.col("b") < F.col("end"))
-    return base.union(added.join(b, overlap, "left_anti")).select("doc_id", "kind", "begin", "end", "base")
+    loose = spans.filter(~strict)
+    patterns = stored(loose.groupBy(*LABELERS).agg(F.count(F.lit(1)).alias("n")).coalesce(1), "vote-patterns")
+    return add_apart(spans.filter("base"), loose.filter(train_classifier(patterns) > 0))
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with every personal-data span of ``text`` replaced by its kind in angle brackets; all columns stay."""
-    spans = personal_data_spans(docs).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.array_sort(F.collect_set(F.struct("begin", "end", "kind"))).alias("_spans"))
+    """``docs`` with every personal-data span of ``text`` replaced by its kind in angle brackets; all columns stay.
+
+    Spans belong to a text and not only to a ``doc_id``, which may be null or repeat.
+    """
+    key = F.xxhash64("doc_id", "text")
+    spans = personal_data_spans(docs.select(key.alias("doc_id"), "text")).groupBy(F.col("doc_id").alias("key")).agg(
+        F.array_sort(F.collect_set(F.struct("begin", "end", "kind"))).alias("spans"))
     spans = stored(spans, "masked-spans")
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-    text = F.col("text")
+    text = F.col("row.text")
 
     def step(acc: Column, s: Column) -> Column:
         more = F.concat(acc["out"], text.substr(acc["at"] + 1, F.greatest(s["begin"] - acc["at"], F.lit(0))),
                         F.lit("<"), s["kind"], F.lit(">"))
         return F.when(s["begin"] < acc["at"], acc).otherwise(F.struct(more.alias("out"), s["end"].alias("at")))
 
-    masked = F.aggregate("_spans", start, step, lambda acc: F.concat(acc["out"], text.substr(acc["at"] + 1, F.length(text))))
-    joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    return joined.select(*(F.when(F.col("_spans").isNull(), text).otherwise(masked).alias("text") if c == "text"
-                           else F.col(c) for c in docs.columns))
+    masked = F.aggregate("spans", start, step, lambda acc: F.concat(acc["out"], text.substr(acc["at"] + 1, F.length(text))))
+    joined = docs.select(key.alias("key"), F.struct(*docs.columns).alias("row")).join(spans, "key", "left")
+    return joined.select(*(F.when(F.col("spans").isNull(), text).otherwise(masked).alias("text") if c == "text"
+                           else F.col(f"row.{c}") for c in docs.columns))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

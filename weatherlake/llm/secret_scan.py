@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weatherlake.llm.spans import find_spans, per_document
+from weatherlake.llm.spans import add_apart, find_spans, per_document
 from weatherlake.llm.storage import stored
 from weatherlake.sources.tables import read_table
 
@@ -27,7 +27,7 @@ PATTERNS = {
     "hex": r"[0-9a-f]{24,}+",
     "random": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}",
 }
-SIGNS = {"assign": "[:=]", "access": "AKIA", "hex": "[0-9][0-9a-f]{5}|[0-9a-f]{24}", "random": "[A-Za-z][0-9]|[0-9][A-Za-z]"}
+SIGNS = {"assign": "[:=]", "access": "AKIA", "hex": "[0-9][0-9a-f]{5}|[0-9a-f]{24}", "random": "[A-Za-z0-9+/_-]{20}"}
 ASSIGNED = r"""^(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)$"""
 
 #: Encodings from narrow to wide: name, the characters of a string in it, and its alphabet in order.
@@ -121,11 +121,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     tested = stored(tested, "tested-strings")
     limits = regular_limits(tested)
     added = tested.join(limits, "band", "left").filter(F.col("p_value") > F.coalesce("limit", F.lit(0.0)))
-    known = found.filter("base")
-    k = known.select(F.col("doc_id").alias("id"), F.col("begin").alias("b"), F.col("end").alias("e"))
-    overlap = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("begin") < F.col("e")) & (F.col("b") < F.col("end"))
-    columns = ["doc_id", "kind", "begin", "end", "base"]
-    return known.select(columns).union(added.select(columns).join(k, overlap, "left_anti"))
+    return add_apart(found.filter("base"), added)
 
 
 def secrets(spark: SparkSession, folder: str) -> DataFrame:

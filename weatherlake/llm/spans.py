@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 40
@@ -38,6 +38,21 @@ def find_spans(docs: DataFrame, patterns: dict[str, str], signs: dict[str, str])
         F.right("before", F.lit(CONTEXT_CHARS)).alias("before"), F.left("after", F.lit(CONTEXT_CHARS)).alias("after"))
 
 
+def add_apart(known: DataFrame, added: DataFrame) -> DataFrame:
+    """``known`` spans and those ``added`` ones that overlap none of them, as ``(doc_id, kind, begin, end, base)``.
+
+    A text's spans are gone through in order of place, not compared with each other.
+    """
+    columns = ["doc_id", "kind", "begin", "end", "base"]
+    spans = known.select(*columns, F.lit(True).alias("known")).union(added.select(*columns, F.lit(False)))
+    text = Window.partitionBy("doc_id")
+    reached = F.max(F.when(F.col("known"), F.col("end"))).over(text.orderBy("begin"))
+    following = F.min(F.when(F.col("known"), F.col("begin"))).over(text.orderBy(F.desc("begin")))
+    spans = spans.withColumns({"reached": reached, "following": following})
+    apart = ~(F.coalesce(F.col("reached") > F.col("begin"), F.lit(False)) | F.coalesce(F.col("following") < F.col("end"), F.lit(False)))
+    return spans.filter(F.col("known") | apart).select(columns)
+
+
 def span_list(spans: Column, kinds: list[str]) -> Column:
     """``kind:begin:end`` of distinct spans, by begin and then by the order of ``kinds``, joined with commas."""
     order = F.transform(spans, lambda s: F.struct(s["begin"].alias("b"), F.array_position(F.array(*map(F.lit, kinds)), s["kind"]).alias("k"),

@@ -16,8 +16,10 @@ from pyspark.sql import SparkSession
 from weatherlake.plans import (
     climate,
     collection,
+    forecasts,
     ingest,
     models,
+    offsets,
     pipeline_steps,
     places,
     refresh,
@@ -25,6 +27,7 @@ from weatherlake.plans import (
     revisions,
     series,
     staging,
+    suspects,
     warehouse,
 )
 from weatherlake.sources.provider import fetch_responses
@@ -49,6 +52,7 @@ JOBS = {
         pipeline_steps.dominant_category, pipeline_steps.rebuild_row_counts, pipeline_steps.union_live_history,
         pipeline_steps.browse_warehouse, collection.fetch_provider_responses, collection.backfill_warehouse,
         collection.update_reports, series.complete_hourly_series, places.nearest_known_city, revisions.reading_revisions,
+        offsets.consumed_offset_ranges, forecasts.forecast_accuracy, suspects.suspect_readings,
     )
 }
 

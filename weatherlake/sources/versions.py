@@ -40,6 +40,10 @@ class VersionedTable:
     def _versions(self) -> DataFrame:
         return read_or_create(self.spark, f"{self.path}/versions", VERSIONS)
 
+    def exists(self) -> bool:
+        """Whether anything was ever stored, no rows included."""
+        return not self._versions().isEmpty()
+
     def read(self, parts: Iterable | None = None) -> DataFrame:
         """The current rows of ``parts``, or of all."""
         latest = self._versions().groupBy("part").agg(F.max_by("path", "version").alias("path"))

@@ -137,10 +137,11 @@ def _repeated_stretches(texts: DataFrame) -> DataFrame:
 
 def _later(runs: DataFrame, apart: int, name: str) -> DataFrame:
     """The rows of ``runs(doc_id, begin, run, ...)`` whose run has an earlier place, ``apart`` before or in an earlier document."""
-    place = F.struct("doc_id", "begin")
-    repeated = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first < last")
-    repeated = stored(repeated.select("run", "first"), name)
-    return runs.join(repeated, "run").filter((F.col("doc_id") > F.col("first.doc_id")) | (F.col("begin") >= F.col("first.begin") + apart))
+    # Counting needs far smaller rows than comparing places, and most runs occur once.
+    twice = stored(runs.groupBy("run").count().filter("count > 1").select("run"), f"{name}-found")
+    places = stored(runs.join(twice, "run"), f"{name}-places")
+    first = places.groupBy("run").agg(F.min(F.struct("doc_id", "begin")).alias("first"))
+    return places.join(first, "run").filter((F.col("doc_id") > F.col("first.doc_id")) | (F.col("begin") >= F.col("first.begin") + apart))
 
 
 def _without_stretches(text: str, parts: list[str], gone: set[int], begins: list[int]) -> list[str]:

@@ -10,6 +10,7 @@ The job reads its tables from the folder; the result is written as Parquet to
 from __future__ import annotations
 
 import argparse
+from inspect import signature
 
 from pyspark.sql import SparkSession
 
@@ -57,7 +58,7 @@ JOBS = {
 }
 
 COLLECTION_JOBS = ("backfill_warehouse", "update_reports")
-SHARING_JOBS = ("ingest_live", "ingest_backfill", "rebuild_warehouse", *COLLECTION_JOBS)
+SHARING_JOBS = [name for name, job in JOBS.items() if "warehouse" in signature(job).parameters]
 
 
 def main(argv=None) -> None:
@@ -65,7 +66,7 @@ def main(argv=None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("folder", help="folder holding <table>.parquet inputs")
     parser.add_argument("--output", help="write the result here as Parquet")
-    parser.add_argument("--warehouse", help="lasting folder that ingests and rebuilds share")
+    parser.add_argument("--warehouse", help="lasting folder that ingests, rebuilds and reports share")
     parser.add_argument("--run", help="name of a collection run; starting it again goes on where it stopped")
     parser.add_argument("--online", action="store_true", help="ask the weather provider, not the replies in the folder")
     args = parser.parse_args(argv)

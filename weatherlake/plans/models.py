@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,24 +51,20 @@ def _harmonics(value: Column, period: float, prefix: str) -> list[Column]:
 FORECAST_FEATURES = ("hour_sin", "hour_cos", "hour_sin2", "hour_cos2", "trend", "has_trend")
 
 
-def _temperature_at(hourly: DataFrame, shift_hours: int, name: str) -> DataFrame:
-    """Mean non-null temperature per (city, hour), keyed ``shift_hours`` later."""
-    at = hours_later(F.col("reading_time"), shift_hours)
-    return (hourly.where(F.col("temperature_c").isNotNull())
-            .groupBy("city_id", at.alias("reading_time")).agg(F.avg("temperature_c").alias(name)))
-
-
 def forecast_pairs(hourly: DataFrame) -> DataFrame:
     """Whole-hour readings with a temperature and one exactly an hour earlier, with model features.
 
     Features use only the two earlier hours and the hour of day; never the
     row's own measures.  Repeated rows of one city and hour are averaged.
     """
-    on_hour = hourly.where(F.col("temperature_c").isNotNull()
-                           & (hour_start(F.col("reading_time")) == F.col("reading_time")))
-    target = on_hour.groupBy("city_id", "reading_time").agg(F.avg("temperature_c").alias("temperature_c"))
-    pairs = (target.join(_temperature_at(hourly, 1, "prev"), ["city_id", "reading_time"])
-             .join(_temperature_at(hourly, 2, "prev2"), ["city_id", "reading_time"], "left"))
+    time, lags = F.col("reading_time"), {"temperature_c": 0, "prev": 1, "prev2": 2}
+    on_hour = hourly.where(F.col("temperature_c").isNotNull() & (hour_start(time) == time))
+    # Each reading counts for its own hour and the two after it, so one aggregation brings the three together.
+    seen = on_hour.select("city_id", F.col("temperature_c").alias("value"), F.inline(F.array(*(
+        F.struct(hours_later(time, lag).alias("reading_time"), F.lit(lag).alias("lag")) for lag in lags.values()))))
+    pairs = seen.groupBy("city_id", "reading_time").agg(
+        *(F.avg(F.when(F.col("lag") == lag, F.col("value"))).alias(name) for name, lag in lags.items()),
+    ).where("temperature_c is not null and prev is not null")
     return pairs.select(
         "city_id", "reading_time", "temperature_c", "prev",
         *_harmonics(F.hour("reading_time").cast("double"), 24.0, "hour"),
@@ -86,8 +82,9 @@ def _mae(df: DataFrame, prediction: Column) -> float:
 def forecast_next_hour(hourly: DataFrame, model_dir: str) -> DataFrame:
     """Predicted temperature for every whole-hour reading on or after the cut-off.
 
-    The change model is kept only if it beats persistence on the last three
-    months before the cut-off; it is then refitted on all training rows.
+    The learned change is used only if it beats "no change" on the last three
+    months before the cut-off; it is then refitted on all training rows.  The
+    model that makes the predictions is stored, whichever it is.
     """
     pairs = forecast_pairs(hourly).persist(StorageLevel.MEMORY_AND_DISK)
     train = pairs.where(F.col("reading_time") < _cutoff())
@@ -96,16 +93,15 @@ def forecast_next_hour(hourly: DataFrame, model_dir: str) -> DataFrame:
     lr = LinearRegression(featuresCol="features", labelCol="change", regParam=0.01, solver="normal")
     holdout_start = _wall_clock(CUTOFF - dt.timedelta(days=92))
     fit_part, check_part = train.where(F.col("reading_time") < holdout_start), train.where(F.col("reading_time") >= holdout_start)
-    use_model = False
+    change = Pipeline(stages=[SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")])
     if fit_part.limit(1).count() and check_part.limit(1).count():
-        trial = Pipeline(stages=[assemble, lr]).fit(fit_part).transform(check_part)
-        use_model = _mae(trial, F.col("prev") + F.col("prediction")) < _mae(trial, F.col("prev"))
-    if use_model:
-        model = Pipeline(stages=[assemble, lr]).fit(train)
-        model.write().overwrite().save(f"{model_dir}/next_hour_change")
-        scored = model.transform(targets).withColumn("p", F.col("prev") + F.col("prediction"))
-    else:
-        scored = targets.withColumn("p", F.col("prev"))
+        learned = Pipeline(stages=[assemble, lr])
+        trial = learned.fit(fit_part).transform(check_part)
+        if _mae(trial, F.col("prev") + F.col("prediction")) < _mae(trial, F.col("prev")):
+            change = learned
+    model = change.fit(train)
+    model.write().overwrite().save(f"{model_dir}/next_hour_change")
+    scored = model.transform(targets).withColumn("p", F.col("prev") + F.col("prediction"))
     path = f"{model_dir}/next_hour_predictions"
     scored.select("city_id", "reading_time", F.col("p").alias("predicted_temperature_c")).write.parquet(path)
     pairs.unpersist()

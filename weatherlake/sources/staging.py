@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weatherlake import schemas
+from weatherlake.sources.tables import table_path
 
 
 class AppendOnlyTable:
@@ -69,3 +70,8 @@ def staging_table(spark: SparkSession, append_path: str, base_paths=()) -> Appen
 
 def rejects_table(spark: SparkSession, append_path: str, base_paths=()) -> AppendOnlyTable:
     return AppendOnlyTable(spark, schemas.REJECTS, append_path, base_paths)
+
+
+def dimension_table(spark: SparkSession, folder: str, warehouse: str) -> AppendOnlyTable:
+    """The cities of ``folder`` and those added in ``warehouse``."""
+    return AppendOnlyTable(spark, schemas.CITY_DIM, f"{warehouse}/dimension", [table_path(folder, "city_dim")])

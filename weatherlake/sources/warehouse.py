@@ -8,7 +8,8 @@ Layout under a warehouse folder::
 
 A rebuild writes both facts into a new run folder, checks them there, and only
 then appends its row to ``published``.  Readers take the latest published run,
-so a failed or half-written rebuild leaves the previous facts in place.
+so a failed or half-written rebuild leaves the previous facts in place.  A run
+that replaces the daily fact alone lists where the hourly fact lies.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ MANIFEST = T.StructType([
     T.StructField("published_at", T.TimestampType()),
     T.StructField("hourly_rows", T.LongType()),
     T.StructField("daily_rows", T.LongType()),
+    T.StructField("hourly_path", T.StringType()),
 ])
 
 #: The run that holds the empty facts of a new warehouse.
@@ -83,9 +85,10 @@ def create_tables(spark: SparkSession, warehouse: str) -> None:
         _list_run(spark, warehouse, FIRST_RUN, 0, 0)
 
 
-def _list_run(spark: SparkSession, warehouse: str, run_id: str, hourly_rows: int, daily_rows: int) -> None:
+def _list_run(spark: SparkSession, warehouse: str, run_id: str, hourly_rows: int | None, daily_rows: int,
+              hourly_path: str | None = None) -> None:
     """Publish a written run: from now on readers take it."""
-    (spark.createDataFrame([(run_id, None, hourly_rows, daily_rows)], MANIFEST)
+    (spark.createDataFrame([(run_id, None, hourly_rows, daily_rows, hourly_path)], MANIFEST)
      .withColumn("published_at", F.current_timestamp()).write.mode("append").parquet(f"{warehouse}/published"))
 
 
@@ -150,20 +153,34 @@ def publish_facts(spark: SparkSession, warehouse: str, hourly: DataFrame, daily:
     return run
 
 
+def replace_daily(spark: SparkSession, warehouse: str, daily: DataFrame, hourly_path: str) -> DataFrame:
+    """Put ``daily`` in place of all rows of the daily fact, beside the hourly fact at ``hourly_path``; returns it as stored."""
+    create_tables(spark, warehouse)
+    run_id = uuid.uuid4().hex[:16]
+    path = f"{warehouse}/runs/{run_id}/daily"
+    rows = write_counted(daily, path, sort_by=("city_id", "reading_date"))
+    _list_run(spark, warehouse, run_id, None, rows, hourly_path)
+    return spark.read.schema(schemas.DAILY).parquet(path)
+
+
 def latest_run(spark: SparkSession, warehouse: str):
     """The newest published run's row, or None."""
     manifest = read_or_create(spark, f"{warehouse}/published", MANIFEST)
     return manifest.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).first()
 
 
+def hourly_path(warehouse: str, run) -> str:
+    """Where the hourly fact of a listed run lies."""
+    return run.hourly_path or f"{warehouse}/runs/{run.run_id}/hourly"
+
+
 def read_facts(spark: SparkSession, warehouse: str) -> tuple[DataFrame, DataFrame]:
     """Hourly and daily facts of the latest published run (empty before the first)."""
     run = latest_run(spark, warehouse)
     if run is None:
         return spark.createDataFrame([], schemas.HOURLY), spark.createDataFrame([], schemas.DAILY)
-    base = f"{warehouse}/runs/{run.run_id}"
-    return (spark.read.schema(schemas.HOURLY).parquet(f"{base}/hourly"),
-            spark.read.schema(schemas.DAILY).parquet(f"{base}/daily"))
+    return (spark.read.schema(schemas.HOURLY).parquet(hourly_path(warehouse, run)),
+            spark.read.schema(schemas.DAILY).parquet(f"{warehouse}/runs/{run.run_id}/daily"))
 
 
 def register_fact_views(spark: SparkSession, warehouse: str, hourly_view: str = "fact_weather_hourly",

@@ -102,16 +102,16 @@ def estimate_votes(patterns: DataFrame) -> DataFrame:
     for _ in range(EM_STEPS):
         p, n = F.col("p"), F.col("n")
         shares = [F.sum(n * p).alias("yes"), F.sum(n * (1 - p)).alias("no")]
-        weighted = stored(patterns.withColumn("p", _probability(prior, rates)), "vote-probabilities")
-        every = weighted.agg(*shares).first()
-        if every.yes is None:
-            break
-        prior = (every.yes + IMAGINED) / (every.yes + every.no + 2 * IMAGINED)
-        votes = weighted.select("n", "p", F.explode(F.array(*(
+        votes = patterns.withColumn("p", _probability(prior, rates)).select("n", "p", F.explode(F.array(*(
             F.struct(F.lit(v).alias("labeler"), F.col(v).alias("vote")) for v in LABELERS))).alias("v"))
         sums = {(r.labeler, r.vote): r for r in votes.groupBy("v.labeler", "v.vote").agg(*shares).collect()}
+        if not sums:
+            break
+        # Every labeler votes once on each span, so the votes of one add up to all spans.
+        every = {side: sum(r[side] for (labeler, _), r in sums.items() if labeler == LABELERS[0]) for side in ("yes", "no")}
+        prior = (every["yes"] + IMAGINED) / (every["yes"] + every["no"] + 2 * IMAGINED)
         rates = {v: {vote: tuple(
-            ((getattr(sums[v, vote], side) if (v, vote) in sums else 0.0) + IMAGINED * first) / (getattr(every, side) + IMAGINED)
+            ((sums[v, vote][side] if (v, vote) in sums else 0.0) + IMAGINED * first) / (every[side] + IMAGINED)
             for side, first in zip(("yes", "no"), chances)) for vote, chances in FIRST_RATES.items()} for v in LABELERS}
     return patterns.withColumn("probability", _probability(prior, rates))
 

@@ -5,39 +5,60 @@ total log probability.  The best score up to a character depends only on the
 characters before it, so pieces that share a prefix share its scores: they are
 kept in a trie, each node of which is computed once, and the node where a piece
 ends holds its number of tokens.
+
+The vocabulary is given and stays as it is.  How probable its tokens are is
+learned from all texts: a token counts as often as byte-pair encoding uses it.
 """
 
 from __future__ import annotations
 
 import math
 import os
+import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherlake.llm.byte_pair_encoding import RANK_FILE, piece_finder, read_ranks
+from weatherlake.llm.byte_pair_encoding import RANK_FILE, REMEMBERED, Encoder, piece_finder, read_ranks
 from weatherlake.sources.tables import read_table
 
 TRIE_NODES = 700_000
+#: Added to every token's count, so that unused tokens stay possible.
+ADDED = 0.1
+
+_space_after_space = re.compile(r"\s ").search
+
+
+def parts(text: str) -> list[str]:
+    """``text`` cut before its spaces; cutting the parts into pieces gives the same pieces as cutting the text.
+
+    Parts recur far more often than texts, so most are already known.  A run
+    of white space may form one piece, so a text with a space inside such a
+    run stays whole.
+    """
+    if _space_after_space(text):
+        return [text]
+    first, *others = text.split(" ")
+    return [first, *map(" ".__add__, others)]
 
 
 class UnigramCounter(dict):
-    """Token counts of pieces under a vocabulary in order of frequency; as a dict, it holds the pieces it has met.
+    """Token counts under a vocabulary with log probabilities; as a dict, it holds the parts of texts it has met.
 
-    A token's probability falls with its rank as in Zipf's law, which needs no
-    training.  Equal scores go to the split with fewer tokens.
+    Equal scores go to the split with fewer tokens.
     """
 
-    def __init__(self, tokens: tuple[bytes, ...]):
+    def __init__(self, tokens: tuple[bytes, ...], scores: tuple[float, ...]):
         super().__init__()
-        total = math.log(sum(1 / (rank + 1) for rank in range(len(tokens))))
         self.automaton = ahocorasick.Automaton()
-        for rank, token in enumerate(tokens):
-            self.automaton.add_word(token.decode("latin-1"), (len(token), -math.log(rank + 1) - total))
+        for token, score in zip(tokens, scores, strict=True):
+            self.automaton.add_word(token.decode("latin-1"), (len(token), score))
         self.automaton.make_automaton()
         self.pieces = piece_finder()
         self.forget()
@@ -50,11 +71,18 @@ class UnigramCounter(dict):
 
     def count(self, text: str) -> int:
         """The number of tokens of a whole text."""
-        if len(self.best) > TRIE_NODES:
+        if len(self.best) > TRIE_NODES or len(self) > REMEMBERED:
             self.forget()
-        return sum(map(self.__getitem__, self.pieces(text)))
+        return sum(map(self.__getitem__, parts(text)))
+
+    def __missing__(self, part: str) -> int:
+        tokens = sum(map(self.count_piece, self.pieces(part)))
+        if len(part) <= 64:
+            self[part] = tokens
+        return tokens
 
-    def __missing__(self, piece: str) -> int:
+    def count_piece(self, piece: str) -> int:
+        """The number of tokens of one piece, whose prefixes stay in the trie."""
         data = piece.encode("utf-8", "surrogatepass")
         path, children, best = [0], self.children, self.best
         for byte in data:
@@ -74,24 +102,61 @@ class UnigramCounter(dict):
                 path.append(len(best))
                 children.append({})
                 best.append(scores[at + 1])
-        tokens = self[piece] = -best[path[-1]][1]
-        return tokens
+        return -best[path[-1]][1]
+
 
+@lru_cache(maxsize=1)
+def _counter(tokens: tuple[bytes, ...], scores: tuple[float, ...]) -> UnigramCounter:
+    return UnigramCounter(tokens, scores)
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokens: tuple[bytes, ...]) -> Encoder:
+    return Encoder(tokens)
+
+
+def token_scores(docs: DataFrame, tokens: tuple[bytes, ...]) -> tuple[float, ...]:
+    """The log probability of every token, from its share of all tokens in ``docs(text, ...)``.
+
+    Every task counts its distinct parts of texts first and encodes each once.
+    One number per token of the vocabulary reaches the driver.
+    """
+    def used(encoder: Encoder, seen: Counter[str]) -> pa.RecordBatch:
+        totals = np.zeros(len(tokens), np.int64)
+        for part, n in seen.items():
+            np.add.at(totals, np.frombuffer(encoder.encode(part), "<u4"), n)
+        ids = np.flatnonzero(totals)
+        return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(totals[ids])], ["token", "n"])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, seen = _encoder(tokens), Counter()
+        for batch in batches:
+            for text in batch.column("text"):
+                seen.update(parts(text.as_py() or ""))
+                if len(seen) > REMEMBERED:
+                    yield used(encoder, seen)
+                    seen.clear()
+        yield used(encoder, seen)
+        encoder.forget()
 
-@lru_cache(maxsize=2)
-def _counter(tokens: tuple[bytes, ...]) -> UnigramCounter:
-    return UnigramCounter(tokens)
+    found = docs.select(F.col("text").cast("string")).mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    counts = np.full(len(tokens), ADDED)
+    for row in found.collect():
+        counts[row.token] += row.n
+    return tuple(np.log(counts / counts.sum()).tolist())
 
 
 def count_tokens(docs: DataFrame, rank_file: str) -> DataFrame:
     """``(doc_id, n_tokens)`` for every row of ``docs(doc_id, text, ...)``; a null or empty text has none.
 
-    Ids may be null or repeat, other columns are ignored, and an empty table gives no rows.
+    Token probabilities are learned from the same texts.  Ids may be null or
+    repeat, other columns are ignored, and an empty table gives no rows.
     """
     tokens = read_ranks(rank_file)
+    scores = token_scores(docs, tokens)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _counter(tokens)
+        counter = _counter(tokens, scores)
         for batch in batches:
             counts = [counter.count(text or "") for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])

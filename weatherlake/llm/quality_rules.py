@@ -4,8 +4,9 @@ Every text is measured once.  Per language and source, mergeable quantile
 sketches (KLL) of the measures give the middle half of its texts, and a text
 far outside that range is rejected.  Fixed cutoffs would reject whole
 languages with long words or sources with terse lines; these move with them.
-Sketches of small groups are merged into their language's and, where that is
-small too, into that of all texts, without reading a text again.
+The fewer texts a group has, the more its quartiles lean on its language's, and
+those on the quartiles of all texts.  Both come from merged sketches, without
+reading a text again.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from weatherlake.sources.tables import read_table
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-MIN_GROUP = 200
+#: With so many texts, a group's own quartiles weigh as much as those of the wider group.
+EVEN_WEIGHT = 200
 #: How far beyond the quartiles a text may lie, in widths of the middle half.
 REACH = 6.0
 SYMBOLS = "#*$%&|<>"
@@ -75,7 +77,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
                                         "n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long")
 
 
-def _fences(measured: DataFrame, min_group: int) -> DataFrame:
+def _fences(measured: DataFrame, even_weight: float) -> DataFrame:
     """Lowest and highest accepted value of each measure for every (lang, source)."""
     sketches = measured.filter("not base_failed").groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(F.expr(e)).alias(m) for m, (e, *_) in MEASURES.items()))
@@ -88,20 +90,26 @@ def _fences(measured: DataFrame, min_group: int) -> DataFrame:
                         for d, name in ((sketches, "own"), (by_lang, "by_lang"), (overall, "overall")))
     groups = (own.join(lang.withColumnRenamed("lang", "l"), F.col("lang").eqNullSafe(F.col("l")), "left")
               .withColumn("one", F.lit(1)).join(every.withColumn("one", F.lit(1)), "one"))
-    sketch = (F.when(F.col("own.n") >= min_group, F.col("own")).when(F.col("by_lang.n") >= min_group, F.col("by_lang"))
-              .otherwise(F.col("overall")))
-    groups = groups.select("lang", "source", sketch.alias("s"))
-    return stored(groups.select("lang", "source", *(c for m in MEASURES for c in _fence(m))), "quality-fences")
+    return stored(groups.select("lang", "source", *(c for m in MEASURES for c in _fence(m, even_weight))), "quality-fences")
 
 
-def _fence(measure: str) -> list[Column]:
+def _quartile(measure: str, share: float, even_weight: float) -> Column:
+    """A group's quartile, drawn towards its language's and that of all texts by how few texts it rests on."""
+    value = F.kll_sketch_get_quantile_double(F.col(f"overall.{measure}"), F.lit(share))
+    for group in ("by_lang", "own"):
+        weight = F.col(f"{group}.n") / (F.col(f"{group}.n") + even_weight)
+        value = weight * F.kll_sketch_get_quantile_double(F.col(f"{group}.{measure}"), F.lit(share)) + (1 - weight) * value
+    return value
+
+
+def _fence(measure: str, even_weight: float) -> list[Column]:
     _, both, allowance = MEASURES[measure]
-    q1, q3 = (F.kll_sketch_get_quantile_double(F.col(f"s.{measure}"), F.lit(q)) for q in (0.25, 0.75))
+    q1, q3 = (_quartile(measure, share, even_weight) for share in (0.25, 0.75))
     reach = F.greatest(F.lit(allowance), REACH * (q3 - q1))
     return [(q1 - reach if both else F.lit(float("-inf"))).alias(f"{measure}_low"), (q3 + reach).alias(f"{measure}_high")]
 
 
-def apply_quality_rules(docs: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, even_weight: float = EVEN_WEIGHT) -> DataFrame:
     """One row per row of ``docs(doc_id, text, lang, source, ...)``: its counts, ``base_failed``, ``kept``, ``reasons``.
 
     A text fails the base rules with under 50 words or when more than half of
@@ -113,7 +121,7 @@ def apply_quality_rules(docs: DataFrame, min_group: int = MIN_GROUP) -> DataFram
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     measured = stored(measure_texts(docs).withColumn("base_failed", failed), "text-measures")
-    fences = _fences(measured, min_group).withColumnsRenamed({"lang": "l", "source": "s"})
+    fences = _fences(measured, even_weight).withColumnsRenamed({"lang": "l", "source": "s"})
     outside = [F.when(~F.expr(e).between(F.col(f"{m}_low"), F.col(f"{m}_high")), F.lit(m))
                for m, (e, *_) in MEASURES.items()]
     reasons = F.when(F.col("base_failed"), F.array(F.lit("base"))).otherwise(F.array_compact(F.array(*outside)))

@@ -108,13 +108,13 @@ def secret_spans(docs: DataFrame) -> DataFrame:
 
     ``base`` spans have a known form: a value assigned to a telling name, an
     access key or a long hexadecimal string.  ``random`` spans are other strings
-    with letters and digits that pass as random and overlap no base span.  Null
+    with a letter beside a digit that pass as random and overlap no base span.  Null
     and empty texts hold none; an empty table gives no rows.
     """
     found = find_spans(docs, PATTERNS, SIGNS)
     base = (F.when(F.col("kind") == "assign", F.length(F.regexp_extract("value", ASSIGNED, 1)) >= 6)
             .when(F.col("kind") == "access", F.length("value") >= 20).otherwise(F.col("kind") == "hex"))
-    mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")
+    mixed = F.col("value").rlike(SIGNS["random"])
     found = stored(found.withColumn("base", base).filter(F.col("base") | ((F.col("kind") == "random") & mixed))
                    .drop("before", "after"), "secret-candidates")
     tested = randomness(found.filter("not base")).withColumn("band", F.floor(F.log2("n")))

@@ -181,7 +181,9 @@ def climate_profiles(hourly: DataFrame, city_dim: DataFrame) -> DataFrame:
 
 def cluster_climates(hourly: DataFrame, city_dim: DataFrame, model_dir: str, k: int = 4) -> DataFrame:
     """Cities grouped by k-means over standardized climate profiles."""
-    profiles = climate_profiles(hourly, city_dim)
+    path = f"{model_dir}/climate_profiles"
+    climate_profiles(hourly, city_dim).write.parquet(path)
+    profiles = hourly.sparkSession.read.parquet(path)
     n = profiles.count()
     clusters = max(1, min(k, n))
     pipeline = Pipeline(stages=[

@@ -7,17 +7,18 @@ kept in a trie, each node of which is computed once, and the node where a piece
 ends holds its number of tokens.
 
 The vocabulary is given and stays as it is.  How probable its tokens are is
-learned from all texts: a token counts as often as byte-pair encoding uses it.
+learned from all texts: a token counts as often as it comes up when texts are
+cut from left to right into the longest tokens that match.
 """
 
 from __future__ import annotations
 
 import math
 import os
-import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -25,31 +26,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherlake.llm.byte_pair_encoding import RANK_FILE, REMEMBERED, Encoder, piece_finder, read_ranks
+from weatherlake.llm.byte_pair_encoding import RANK_FILE, piece_finder, read_ranks
 from weatherlake.sources.tables import read_table
 
 TRIE_NODES = 700_000
 #: Added to every token's count, so that unused tokens stay possible.
 ADDED = 0.1
 
-_space_after_space = re.compile(r"\s ").search
-
-
-def parts(text: str) -> list[str]:
-    """``text`` cut before its spaces; cutting the parts into pieces gives the same pieces as cutting the text.
-
-    Parts recur far more often than texts, so most are already known.  A run
-    of white space may form one piece, so a text with a space inside such a
-    run stays whole.
-    """
-    if _space_after_space(text):
-        return [text]
-    first, *others = text.split(" ")
-    return [first, *map(" ".__add__, others)]
-
 
 class UnigramCounter(dict):
-    """Token counts under a vocabulary with log probabilities; as a dict, it holds the parts of texts it has met.
+    """Token counts under a vocabulary with log probabilities; as a dict, it holds the pieces it has met.
 
     Equal scores go to the split with fewer tokens.
     """
@@ -71,18 +57,11 @@ class UnigramCounter(dict):
 
     def count(self, text: str) -> int:
         """The number of tokens of a whole text."""
-        if len(self.best) > TRIE_NODES or len(self) > REMEMBERED:
+        if len(self.best) > TRIE_NODES:
             self.forget()
-        return sum(map(self.__getitem__, parts(text)))
-
-    def __missing__(self, part: str) -> int:
-        tokens = sum(map(self.count_piece, self.pieces(part)))
-        if len(part) <= 64:
-            self[part] = tokens
-        return tokens
+        return sum(map(self.__getitem__, self.pieces(text)))
 
-    def count_piece(self, piece: str) -> int:
-        """The number of tokens of one piece, whose prefixes stay in the trie."""
+    def __missing__(self, piece: str) -> int:
         data = piece.encode("utf-8", "surrogatepass")
         path, children, best = [0], self.children, self.best
         for byte in data:
@@ -102,7 +81,8 @@ class UnigramCounter(dict):
                 path.append(len(best))
                 children.append({})
                 best.append(scores[at + 1])
-        return -best[path[-1]][1]
+        tokens = self[piece] = -best[path[-1]][1]
+        return tokens
 
 
 @lru_cache(maxsize=1)
@@ -110,34 +90,21 @@ def _counter(tokens: tuple[bytes, ...], scores: tuple[float, ...]) -> UnigramCou
     return UnigramCounter(tokens, scores)
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokens: tuple[bytes, ...]) -> Encoder:
-    return Encoder(tokens)
-
-
 def token_scores(docs: DataFrame, tokens: tuple[bytes, ...]) -> tuple[float, ...]:
-    """The log probability of every token, from its share of all tokens in ``docs(text, ...)``.
+    """The log probability of every token, from its share of all longest matches in ``docs(text, ...)``.
 
-    Every task counts its distinct parts of texts first and encodes each once.
     One number per token of the vocabulary reaches the driver.
     """
-    def used(encoder: Encoder, seen: Counter[str]) -> pa.RecordBatch:
-        totals = np.zeros(len(tokens), np.int64)
-        for part, n in seen.items():
-            np.add.at(totals, np.frombuffer(encoder.encode(part), "<u4"), n)
-        ids = np.flatnonzero(totals)
-        return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(totals[ids])], ["token", "n"])
-
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = _encoder(tokens), Counter()
+        automaton, used = ahocorasick.Automaton(), Counter()
+        for i, token in enumerate(tokens):
+            automaton.add_word(token.decode("latin-1"), i)
+        automaton.make_automaton()
         for batch in batches:
-            for text in batch.column("text"):
-                seen.update(parts(text.as_py() or ""))
-                if len(seen) > REMEMBERED:
-                    yield used(encoder, seen)
-                    seen.clear()
-        yield used(encoder, seen)
-        encoder.forget()
+            for text in batch.column("text").to_pylist():
+                data = (text or "").encode("utf-8", "surrogatepass")
+                used.update(map(itemgetter(1), automaton.iter_long(data.decode("latin-1"))))
+        yield pa.RecordBatch.from_arrays([pa.array(list(c), pa.int64()) for c in (used.keys(), used.values())], ["token", "n"])
 
     found = docs.select(F.col("text").cast("string")).mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     counts = np.full(len(tokens), ADDED)
